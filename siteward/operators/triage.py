@@ -82,7 +82,11 @@ def purge_users(memberships: DataFrame, users: DataFrame, logins: DataFrame) ->
     ids = users.join(logins.select(F.col("login").alias("eid")).distinct(), "eid", "left_semi").select(
         "user_id"
     ).distinct()
-    return memberships.join(ids, "user_id", "left_semi"), memberships.join(ids, "user_id", "left_anti")
+    cols = memberships.columns
+    return (
+        memberships.join(ids, "user_id", "left_semi").select(*cols),
+        memberships.join(ids, "user_id", "left_anti").select(*cols),
+    )
 
 
 def report_rows(classified: DataFrame, responses: DataFrame | None = None) -> DataFrame:
