@@ -13,19 +13,31 @@ column, Spark can only plan a nested loop over sites times realms.  Instead, eac
 cut into the substrings that could equal an id -- at each allowed start, of each length that
 some id has -- and those pieces are equi-joined to the ids.  The work is linear in the number
 of realms (realm length times distinct id lengths, both bounded by the column width), and
-the join is a plain hash or sort-merge join that AQE can broadcast or split at run time.
+the join is a plain equi-join.
+
+The pieces side is many times larger than the realm table, and Spark's size estimate does not
+see that growth (it estimates from the realm file), so the join side is chosen here, not by
+the planner: the id set's row count and total characters are measured with its lengths in
+one aggregate, and the ids are broadcast only when both are under fixed bounds.  Larger id
+sets use a sort-merge join, where AQE splits partitions of frequent pieces.
 
 With ``whole_segment=True`` an id must fill a whole ``/``-separated path segment.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODES = ("exact", "prefix", "segment", "contains")
 SITE_REALM_PREFIX = "/site/"
 
+# Bounds under which an id set is broadcast to every task: rows and total characters.
+BROADCAST_MAX_IDS = 1_000_000
+BROADCAST_MAX_CHARS = 64 * 1024 * 1024
+
 
 def clean_ids(ids: DataFrame, column: str = "site_id") -> DataFrame:
     """Distinct, non-null, non-blank ids as a one-column ``site_id`` DataFrame."""
@@ -37,43 +49,95 @@ def clean_ids(ids: DataFrame, column: str = "site_id") -> DataFrame:
     )
 
 
-def id_lengths(ids: DataFrame) -> list[int]:
-    """The distinct lengths of the ids.
+@dataclass(frozen=True)
+class IdStats:
+    """Size of an id set: distinct lengths, row count and total characters."""
+
+    lengths: list[int]
+    count: int
+    chars: int
+
+    @property
+    def broadcastable(self) -> bool:
+        return self.count <= BROADCAST_MAX_IDS and self.chars <= BROADCAST_MAX_CHARS
 
-    The result has at most one entry per possible string length of an id column, so it is
-    bounded by the column width (ids are at most 99 characters) whatever the row count.
+
+def id_stats(ids: DataFrame) -> IdStats:
+    """Measure an id set in one aggregate that returns one row.
+
+    The set of lengths has at most one entry per possible string length of an id column, so
+    the row is bounded by the column width (ids are at most 99 characters), whatever the count.
     """
-    rows = ids.select(F.length("site_id").alias("n")).distinct().collect()
-    return sorted(r["n"] for r in rows if r["n"] is not None and r["n"] > 0)
+    row = ids.agg(
+        F.collect_set(F.length("site_id")).alias("lengths"),
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.length("site_id")), F.lit(0)).alias("chars"),
+    ).collect()[0]
+    return IdStats(sorted(v for v in row["lengths"] if v and v > 0), row["n"], row["chars"])
+
+
+def id_lengths(ids: DataFrame) -> list[int]:
+    """The distinct lengths of the ids."""
+    return id_stats(ids).lengths
+
 
+def _id_side(listed: DataFrame, stats: IdStats) -> DataFrame:
+    """The id side of a piece join: broadcast when its measured size is bounded, else sort-merge."""
+    return F.broadcast(listed) if stats.broadcastable else listed.hint("merge")
 
-def _starts(realm_id: Column, mode: str) -> Column:
-    """Positions (1-based) where an id may begin inside ``realm_id``."""
-    n = F.length(realm_id)
+
+def _start_positions(realms: DataFrame, mode: str) -> DataFrame:
+    """``realms`` with one row per position ``_s`` (1-based) where an id may begin.
+
+    Built from ``explode(sequence(...))`` and plain column expressions, all of which run in
+    generated code; a start follows ``/site/`` (prefix), any ``/`` (segment) or is any position.
+    """
+    rid = F.col("realm_id")
+    n = F.length(rid)
     if mode == "prefix":
-        return F.when(realm_id.startswith(SITE_REALM_PREFIX), F.array(F.lit(len(SITE_REALM_PREFIX) + 1))).otherwise(
-            F.array().cast("array<int>")
+        return realms.filter(rid.startswith(SITE_REALM_PREFIX)).withColumn(
+            "_s", F.lit(len(SITE_REALM_PREFIX) + 1)
         )
     if mode == "segment":
-        # A start follows a '/'.  sequence(a, b) counts down when b < a, so guard short ids.
-        return F.when(
-            n >= 2,
-            F.filter(F.sequence(F.lit(2), n), lambda i: realm_id.substr(i - 1, F.lit(1)) == F.lit("/")),
-        ).otherwise(F.array().cast("array<int>"))
+        # sequence(a, b) counts down when b < a, so short ids are filtered out first.
+        return (
+            realms.filter(n >= 2)
+            .select("*", F.explode(F.sequence(F.lit(2), n)).alias("_s"))
+            .filter(F.expr("substring(realm_id, _s - 1, 1)") == F.lit("/"))
+        )
     if mode == "contains":
-        return F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+        return realms.filter(n >= 1).select("*", F.explode(F.sequence(F.lit(1), n)).alias("_s"))
     raise ValueError(f"unknown match mode {mode!r}")
 
 
-def _pieces(realm_id: Column, mode: str, lengths: list[int]) -> Column:
-    """Distinct substrings of ``realm_id`` that an id of one of ``lengths`` could equal."""
-    n = F.length(realm_id)
-    lens = F.array(*[F.lit(v) for v in lengths]) if lengths else F.array().cast("array<int>")
-    per_start = F.transform(
-        _starts(realm_id, mode),
-        lambda s: F.transform(F.filter(lens, lambda ln: s + ln - 1 <= n), lambda ln: realm_id.substr(s, ln)),
+def _expansion_partitions(realms: DataFrame) -> int:
+    """Tasks for the ``contains`` expansion: the session's shuffle partition count.
+
+    Under ``contains`` each realm row expands into hundreds of pieces (every start times every
+    id length), so realm rows are hash-spread by realm_key over that many tasks whatever the
+    file layout (one small file is one task).  The other rules expand a row a few times only.
+    The explicit count keeps AQE from coalescing the tiny realm shuffle back into one task,
+    and the realm_key partitioning also serves the final deduplication.
+    """
+    return int(realms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _pieces(realms: DataFrame, mode: str, lengths: list[int]) -> DataFrame:
+    """``(realm_key, realm_id, site_id)``: each substring that an id of one of ``lengths`` could equal.
+
+    A piece cut short by the end of the realm id is dropped.  The same piece can occur at two
+    starts of one realm; the caller deduplicates the (much smaller) join result.
+    """
+    if not lengths:
+        return realms.select("realm_key", "realm_id", F.lit(None).cast("string").alias("site_id")).limit(0)
+    narrow = realms.select("realm_key", "realm_id")
+    if mode == "contains":
+        narrow = narrow.repartition(_expansion_partitions(realms), "realm_key")
+    starts = _start_positions(narrow, mode)
+    sized = starts.select("*", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("_l"))
+    return sized.filter(F.col("_s") + F.col("_l") - 1 <= F.length("realm_id")).select(
+        "realm_key", "realm_id", F.expr("substring(realm_id, _s, _l)").alias("site_id")
     )
-    return F.array_distinct(F.flatten(per_start))
 
 
 def _segments(realm_id: Column, mode: str) -> Column:
@@ -101,12 +165,12 @@ def match_realms(realms: DataFrame, ids: DataFrame, mode: str = "contains", whol
     if mode == "exact":
         keyed = listed.withColumn("realm_id", F.concat(F.lit(SITE_REALM_PREFIX), F.col("site_id")))
         return keyed.join(realm_cols, "realm_id").select("site_id", "realm_key", "realm_id")
+    stats = id_stats(listed)
     if whole_segment:
-        pieces = _segments(F.col("realm_id"), mode)
-    else:
-        pieces = _pieces(F.col("realm_id"), mode, id_lengths(listed))
-    exploded = realm_cols.select("realm_key", "realm_id", F.explode(pieces).alias("site_id"))
-    return exploded.join(listed, "site_id").select("site_id", "realm_key", "realm_id")
+        exploded = realm_cols.select("realm_key", "realm_id", F.explode(_segments(F.col("realm_id"), mode)).alias("site_id"))
+        return exploded.join(_id_side(listed, stats), "site_id").select("site_id", "realm_key", "realm_id")
+    pieces = _pieces(realm_cols, mode, stats.lengths)
+    return pieces.join(_id_side(listed, stats), "site_id").select("site_id", "realm_key", "realm_id").distinct()
 
 
 def matched_realm_keys(pairs: DataFrame) -> DataFrame:

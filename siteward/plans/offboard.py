@@ -46,7 +46,7 @@ from siteward.plans.common import WorkflowResult, count_row, difference_row, sta
 from siteward.policy import DELETE_MEMBERS, UNDELETE_MEMBERS
 from siteward.session import parse_run_time, run_time
 from siteward.sources.schemas import ACTION_LOG, ARCHIVE_REALM_RL_GR, ARCHIVE_ROSTER, ARCHIVE_SITE_USER
-from siteward.sources.sinks import append_rows, committed, exists, read_or_empty, write_new
+from siteward.sources.sinks import append_rows, committed, empty_frame, exists, read_or_empty, write_new
 
 ROSTER_COLUMNS = ["site_id", "user_id", "role_name"]
 ARCHIVE_SCHEMAS = {
@@ -145,7 +145,7 @@ def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
     """All finished batches of one archive table (declared columns only)."""
     schema = ARCHIVE_SCHEMAS[table]
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.parquet(path).select(*schema.fieldNames())
 
 

@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SNAPSHOT_SUFFIX = {"list": "%Y%m%d", "batch": "%y%m%d%H"}
@@ -56,11 +57,16 @@ def committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, planned in the JVM (no Python-side rows)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
     if exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
 
 
 def snapshot_name(table: str, ts: datetime, mode: str) -> str:
