@@ -4,6 +4,9 @@ Layout of one offboarding job's state folder::
 
     batches/                 (site_id, batch): the listed ids, numbered in site_id order
     realm_batches/           (realm_key, batch): each matched realm, owned by its first batch
+    staged/<table>/batch=N   batched runs only: the affected rows of each table, written in
+                             one pass and partitioned by batch, so a batch reads only its own
+                             rows instead of scanning the full tables again
     archive/<table>/batch=N  archived rows of batch N (site_user, realm_rl_gr, roster,
                              roster_rejected)
     action_log/              DELETE_MEMBERS rows; a batch's rows are its commit point
@@ -77,6 +80,9 @@ class OffboardState:
     def log(self) -> str:
         return f"{self.root}/action_log"
 
+    def staged(self, table: str) -> str:
+        return f"{self.root}/staged/{table}"
+
     def archive(self, table: str) -> str:
         return f"{self.root}/archive/{table}"
 
@@ -87,14 +93,17 @@ class OffboardState:
         return f"{self.root}/next/{table}"
 
 
-def _write_once(df: DataFrame, path: str) -> DataFrame:
+def _write_once(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` unless a finished write is already there; never overwrite anything."""
     spark = df.sparkSession
     if committed(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     if exists(spark, path):
         raise UnfinishedWrite(f"{path} holds an unfinished write")
-    return write_new(df, path)
+    if partition_by is None:
+        return write_new(df, path)
+    df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rank_in_order(df: DataFrame, column: str, partitions: int = 8) -> DataFrame:
@@ -149,19 +158,45 @@ def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.parquet(path).select(*schema.fieldNames())
 
 
-def _offboard_batch(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame, k: int,
-                    when: datetime) -> None:
-    batch_ids = batches.filter(F.col("batch") == k).select("site_id")
-    removed_users, _ = split_site_users(db.site_user, batch_ids)
-    _write_once(removed_users.select(*SITE_USER_COLUMNS), state.archive_part("site_user", k))
+@dataclass(frozen=True)
+class _BatchSources:
+    """Where a batch finds its rows: the full tables (one pass) or the per-batch staged rows."""
+
+    site_users: DataFrame
+    grants: DataFrame
+    roster: DataFrame | None
 
-    owned = realm_batches.filter(F.col("batch") == k).select("realm_key")
-    removed_grants, _ = split_memberships(db.realm_rl_gr, owned)
-    _write_once(removed_grants.select(*MEMBERSHIP_COLUMNS), state.archive_part("realm_rl_gr", k))
 
+def _stage(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame) -> _BatchSources:
+    """Write each table's affected rows once, tagged and partitioned by batch."""
+    users = _write_once(db.site_user.select(*SITE_USER_COLUMNS).join(batches, "site_id"),
+                        state.staged("site_user"), "batch")
+    grants = _write_once(db.realm_rl_gr.select(*MEMBERSHIP_COLUMNS).join(realm_batches, "realm_key"),
+                         state.staged("realm_rl_gr"), "batch")
     roster = roster_archive_rows(
-        member_roster(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, batch_ids)
+        member_roster(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, batches.select("site_id"))
     )
+    roster = _write_once(roster.join(batches, "site_id"), state.staged("roster"), "batch")
+    return _BatchSources(users, grants, roster)
+
+
+def _offboard_batch(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame, k: int,
+                    when: datetime, sources: _BatchSources | None) -> None:
+    batch_ids = batches.filter(F.col("batch") == k).select("site_id")
+    if sources is None:
+        removed_users, _ = split_site_users(db.site_user, batch_ids)
+        owned = realm_batches.filter(F.col("batch") == k).select("realm_key")
+        removed_grants, _ = split_memberships(db.realm_rl_gr, owned)
+        roster = roster_archive_rows(
+            member_roster(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, batch_ids)
+        )
+    else:
+        removed_users = sources.site_users.filter(F.col("batch") == k)
+        removed_grants = sources.grants.filter(F.col("batch") == k)
+        roster = sources.roster.filter(F.col("batch") == k)
+    _write_once(removed_users.select(*SITE_USER_COLUMNS), state.archive_part("site_user", k))
+    _write_once(removed_grants.select(*MEMBERSHIP_COLUMNS), state.archive_part("realm_rl_gr", k))
+    roster = roster.select(*ROSTER_COLUMNS)
     _write_once(archive_rule_passes(roster, ROSTER_COLUMNS), state.archive_part("roster", k))
     _write_once(archive_rule_breaks(roster, ROSTER_COLUMNS), state.archive_part("roster_rejected", k))
 
@@ -196,8 +231,9 @@ def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batc
         r["batch"] for r in batches.join(done, "site_id", "left_anti").select("batch").distinct().collect()
     )
     todo = pending if max_batches is None else pending[:max_batches]
+    sources = _stage(db, state, batches, realm_batches) if (batch_size is not None and todo) else None
     for k in todo:
-        _offboard_batch(db, state, batches, realm_batches, k, when)
+        _offboard_batch(db, state, batches, realm_batches, k, when, sources)
 
     finished = len(todo) == len(pending)
     paths = {"state": state.root, "action_log": state.log}
