@@ -55,6 +55,12 @@ def approx_realm_member_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_realm_member_counts(SourceTables(spark, root).realm_rl_gr)
 
 
+def largest_realms(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 realms holding the most membership grants (sizing and skew report)."""
+    db = SourceTables(spark, root)
+    return quality.largest_realms(db.realm_rl_gr, db.realm)
+
+
 def approx_member_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     db = SourceTables(spark, root)
     return quality.approx_member_count_quantiles(db.site, db.site_user)

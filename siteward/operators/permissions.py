@@ -185,3 +185,17 @@ def dangling_grants(grants: DataFrame, realms: DataFrame, roles: DataFrame, func
         )
     )
     return flagged.filter(F.col("no_realm") | F.col("no_role") | F.col("no_function"))
+
+
+def exempt_sites_hit(realms: DataFrame, exempt: DataFrame, selected: DataFrame) -> DataFrame:
+    """Exempt sites whose realms still lose grants in a freeze, with the grants each realm loses.
+
+    A realm id contains an exempt id and is in the freeze scope because it also contains a
+    target id (matching has no end boundary).  ``selected`` is the freeze selection.
+    """
+    per_realm = selected.groupBy("realm_key").agg(F.count(F.lit(1)).alias("grants"))
+    return (
+        match_realms(realms, exempt, "contains")
+        .join(per_realm, "realm_key")
+        .select("site_id", "realm_key", "realm_id", F.col("grants").cast("bigint").alias("grants"))
+    )

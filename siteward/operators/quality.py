@@ -82,3 +82,26 @@ def approx_member_count_quantiles(sites: DataFrame, site_users: DataFrame,
         F.col("_q")[1].cast("double").alias("q90"),
         F.col("_q")[2].cast("double").alias("q99"),
     )
+
+
+def largest_realms(memberships: DataFrame, realms: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` realms holding the most membership-grant rows, for sizing and skew reports.
+
+    Per realm: grant rows (repeats counted), distinct members, and the realm's share of all
+    grant rows.  Ties go to the lower realm key.  The per-realm counts are partial aggregates,
+    the top ``k`` is taken per task before the final merge, and the table's total row count
+    is one scalar computed up front.
+    """
+    total = memberships.count()
+    per_realm = memberships.groupBy("realm_key").agg(
+        F.count(F.lit(1)).alias("grant_rows"), F.count_distinct("user_id").alias("members")
+    )
+    top = per_realm.orderBy(F.desc("grant_rows"), F.asc("realm_key")).limit(k)
+    return (
+        top.join(realms.select("realm_key", "realm_id"), "realm_key", "left")
+        .select(
+            "realm_key", "realm_id", "grant_rows", "members",
+            F.round(F.col("grant_rows") / F.lit(max(total, 1)), 6).alias("share"),
+        )
+        .orderBy(F.desc("grant_rows"), F.asc("realm_key"))
+    )
