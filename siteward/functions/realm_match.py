@@ -34,6 +34,9 @@ from pyspark.sql import functions as F
 MODES = ("exact", "prefix", "segment", "contains")
 SITE_REALM_PREFIX = "/site/"
 
+# Length of the id beginnings used to pre-filter starts under ``contains``.
+GRAM = 6
+
 # Bounds under which an id set is broadcast to every task: rows and total characters.
 BROADCAST_MAX_IDS = 1_000_000
 BROADCAST_MAX_CHARS = 64 * 1024 * 1024
@@ -122,22 +125,57 @@ def _expansion_partitions(realms: DataFrame) -> int:
     return int(realms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _pieces(realms: DataFrame, mode: str, lengths: list[int]) -> DataFrame:
-    """``(realm_key, realm_id, site_id)``: each substring that an id of one of ``lengths`` could equal.
+def _cut(starts: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(realm_key, realm_id, site_id)``: the piece of each length at each start that fits."""
+    sized = starts.select("realm_key", "realm_id", "_s", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("_l"))
+    return sized.filter(F.col("_s") + F.col("_l") - 1 <= F.length("realm_id")).select(
+        "realm_key", "realm_id", F.expr("substring(realm_id, _s, _l)").alias("site_id")
+    )
+
+
+def _pieces(realms: DataFrame, mode: str, stats: IdStats, listed: DataFrame, gram: int = GRAM) -> DataFrame:
+    """``(realm_key, realm_id, site_id)``: each substring that an id could equal.
 
     A piece cut short by the end of the realm id is dropped.  The same piece can occur at two
     starts of one realm; the caller deduplicates the (much smaller) join result.
+
+    Under ``contains`` a realm has a start at every position.  For ids of at least ``gram``
+    characters, a start is kept only when the ``gram`` characters there equal the beginning
+    of some id (a semi join against the distinct id beginnings), and pieces are cut at the
+    kept starts only.  That removes almost every start before the expansion by id length; the
+    final equi-join still compares whole ids, so the result is exact.  Shorter ids are cut at
+    every start.
     """
+    lengths = stats.lengths
     if not lengths:
         return realms.select("realm_key", "realm_id", F.lit(None).cast("string").alias("site_id")).limit(0)
     narrow = realms.select("realm_key", "realm_id")
     if mode == "contains":
         narrow = narrow.repartition(_expansion_partitions(realms), "realm_key")
     starts = _start_positions(narrow, mode)
-    sized = starts.select("*", F.explode(F.array(*[F.lit(v) for v in lengths])).alias("_l"))
-    return sized.filter(F.col("_s") + F.col("_l") - 1 <= F.length("realm_id")).select(
-        "realm_key", "realm_id", F.expr("substring(realm_id, _s, _l)").alias("site_id")
-    )
+    if mode != "contains" or gram < 1:
+        return _cut(starts, lengths)
+    short = [v for v in lengths if v < gram]
+    long = [v for v in lengths if v >= gram]
+    parts = []
+    if short:
+        parts.append(_cut(starts, short))
+    if long:
+        beginnings = (
+            listed.filter(F.length("site_id") >= gram)
+            .select(F.substring("site_id", 1, gram).alias("_g"))
+            .distinct()
+        )
+        kept = (
+            starts.filter(F.col("_s") + gram - 1 <= F.length("realm_id"))
+            .withColumn("_g", F.expr(f"substring(realm_id, _s, {gram})"))
+            .join(_id_side(beginnings, stats), "_g", "left_semi")
+        )
+        parts.append(_cut(kept, long))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _segments(realm_id: Column, mode: str) -> Column:
@@ -152,7 +190,8 @@ def _segments(realm_id: Column, mode: str) -> Column:
     return F.array_distinct(F.filter(segments, lambda s: s != F.lit("")))
 
 
-def match_realms(realms: DataFrame, ids: DataFrame, mode: str = "contains", whole_segment: bool = False) -> DataFrame:
+def match_realms(realms: DataFrame, ids: DataFrame, mode: str = "contains", whole_segment: bool = False,
+                 gram: int = GRAM) -> DataFrame:
     """Distinct ``(site_id, realm_key, realm_id)`` pairs where the realm matches the id.
 
     ``ids`` needs a ``site_id`` column; NULL and blank ids are ignored and repeats count once.
@@ -169,7 +208,7 @@ def match_realms(realms: DataFrame, ids: DataFrame, mode: str = "contains", whol
     if whole_segment:
         exploded = realm_cols.select("realm_key", "realm_id", F.explode(_segments(F.col("realm_id"), mode)).alias("site_id"))
         return exploded.join(_id_side(listed, stats), "site_id").select("site_id", "realm_key", "realm_id")
-    pieces = _pieces(realm_cols, mode, stats.lengths)
+    pieces = _pieces(realm_cols, mode, stats, listed, gram)
     return pieces.join(_id_side(listed, stats), "site_id").select("site_id", "realm_key", "realm_id").distinct()
 
 

@@ -18,10 +18,11 @@ REALMS = [
 ]
 
 
-def _pairs(spark, realms, ids, mode, whole_segment=False):
+def _pairs(spark, realms, ids, mode, whole_segment=False, **options):
     r = spark.createDataFrame(realms, "realm_key bigint, realm_id string")
     i = spark.createDataFrame([(x,) for x in ids], "site_id string")
-    return sorted((row.site_id, row.realm_key) for row in match_realms(r, i, mode, whole_segment).collect())
+    found = match_realms(r, i, mode, whole_segment, **options).collect()
+    return sorted((row.site_id, row.realm_key) for row in found)
 
 
 def _keys(pairs):
@@ -86,3 +87,12 @@ def test_rewrite_equals_direct_rule(spark, ids, tails, data):
     clean = sorted({i for i in ids if i.strip()})
     expected = sorted((i, k) for k, r in realms for i in clean if _direct(r, i, mode))
     assert _pairs(spark, realms, ids, mode) == expected
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ids=ids_st, tails=realms_st, gram=st.integers(min_value=1, max_value=3))
+def test_contains_prefilter_is_exact(spark, ids, tails, gram):
+    realms = [(k, t) for k, t in enumerate(tails)]
+    clean = sorted({i for i in ids if i.strip()})
+    expected = sorted((i, k) for k, r in realms for i in clean if i in r)
+    assert _pairs(spark, realms, ids, "contains", gram=gram) == expected
