@@ -25,6 +25,8 @@ KEYS = ["realm_key", "role_key", "function_key"]
 # Upper bound on role x permission pairs listed by grant_scope: both dictionaries are fixed
 # (tens of roles, a few hundred permissions), so the pair list is a small literal.
 MAX_SCOPE_PAIRS = 20_000
+# Upper bound on the keys read from one fixed dictionary into a literal list.
+MAX_DICTIONARY_KEYS = 10_000
 
 
 def matching_grants(grants: DataFrame, roles: DataFrame, functions: DataFrame, realm_keys: DataFrame) -> DataFrame:
@@ -74,8 +76,8 @@ def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, g
     The role x permission pairs come from the fixed dictionaries and are attached to each
     realm as a literal array, so no join between the realm set and the pairs is needed.
     """
-    role_list = sorted(r["role_key"] for r in roles.select("role_key").distinct().collect())
-    function_list = sorted(r["function_key"] for r in functions.select("function_key").distinct().collect())
+    role_list = dictionary_keys(roles, "role_key")
+    function_list = dictionary_keys(functions, "function_key")
     if len(role_list) * len(function_list) > MAX_SCOPE_PAIRS:
         raise ValueError("role x permission scope exceeds the dictionary bound")
     pairs = [
@@ -97,24 +99,68 @@ def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, g
     )
 
 
-def revoke_grants(grants: DataFrame, selected: DataFrame) -> DataFrame:
-    """Next state of the grant table: every row whose triple is not selected, repeats kept."""
-    return grants.join(selected.select(*KEYS), KEYS, "left_anti")
+def dictionary_keys(df: DataFrame, column: str, limit: int = MAX_DICTIONARY_KEYS) -> list:
+    """The distinct keys of a fixed dictionary (or a selection from one), checked against ``limit``."""
+    keys = sorted(r[column] for r in df.select(column).distinct().limit(limit + 1).collect() if r[column] is not None)
+    if len(keys) > limit:
+        raise ValueError(f"{column}: more than {limit} keys; not a fixed dictionary")
+    return keys
 
 
-def removed_grants(grants: DataFrame, selected: DataFrame) -> DataFrame:
-    """The rows a revoke deletes: all copies of each selected triple."""
-    return grants.join(selected.select(*KEYS), KEYS, "left_semi")
+def in_policy(roles: DataFrame, functions: DataFrame):
+    """The row's role and permission keys are both policy keys (NULL when a key is NULL)."""
+    role_list = dictionary_keys(roles, "role_key")
+    function_list = dictionary_keys(functions, "function_key")
+    return F.col("role_key").isin(role_list) & F.col("function_key").isin(function_list)
+
+
+def _policy_split(grants: DataFrame, roles: DataFrame, functions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(inside, outside)``: rows whose role and permission are both in the policy, and the rest.
+
+    Plain ``IN`` filters over the dictionaries' key lists: they run map-side, reach the Parquet
+    scan as pushed filters, and keep a later join on the inside slice from being moved below them.
+    """
+    inside = in_policy(roles, functions)
+    outside = ~inside | F.col("role_key").isNull() | F.col("function_key").isNull()
+    return grants.filter(inside), grants.filter(outside)
+
+
+def revoke_grants(grants: DataFrame, selected: DataFrame, roles: DataFrame | None = None,
+                  functions: DataFrame | None = None) -> DataFrame:
+    """Next state of the grant table: every row whose triple is not selected, repeats kept.
+
+    When the policy's role and permission key sets are given (every selected triple carries
+    both), rows outside the policy pass through without a join, and only the in-policy slice
+    is anti-joined with the selection, so most of the table never crosses a shuffle.
+    """
+    chosen = selected.select(*KEYS)
+    if roles is None or functions is None:
+        return grants.join(chosen, KEYS, "left_anti")
+    inside, outside = _policy_split(grants, roles, functions)
+    return outside.unionByName(inside.join(chosen, KEYS, "left_anti"))
+
+
+def removed_grants(grants: DataFrame, selected: DataFrame, roles: DataFrame | None = None,
+                   functions: DataFrame | None = None) -> DataFrame:
+    """The rows a revoke deletes: all copies of each selected triple (in-policy rows only, if given)."""
+    chosen = selected.select(*KEYS)
+    if roles is None or functions is None:
+        return grants.join(chosen, KEYS, "left_semi")
+    inside, _ = _policy_split(grants, roles, functions)
+    return inside.join(chosen, KEYS, "left_semi")
 
 
 def restore_grants(live: DataFrame, snapshot: DataFrame, roles: DataFrame, functions: DataFrame,
                    realm_keys: DataFrame) -> DataFrame:
     """Rows a thaw inserts: distinct in-scope snapshot triples that the live table lacks.
 
-    Restoring twice inserts nothing the second time.
+    Restoring twice inserts nothing the second time.  Only the live rows that are in scope
+    themselves can equal a preview triple, so the live table is narrowed by the same broadcast
+    and realm semi joins before the anti join.
     """
     preview = matching_grants(snapshot, roles, functions, realm_keys)
-    return preview.join(live.select(*KEYS), KEYS, "left_anti")
+    live_in_scope = matching_grants(live, roles, functions, realm_keys)
+    return preview.join(live_in_scope, KEYS, "left_anti")
 
 
 def permission_counts(before: DataFrame, after: DataFrame) -> DataFrame:
