@@ -79,11 +79,6 @@ def id_stats(ids: DataFrame) -> IdStats:
     return IdStats(sorted(v for v in row["lengths"] if v and v > 0), row["n"], row["chars"])
 
 
-def id_lengths(ids: DataFrame) -> list[int]:
-    """The distinct lengths of the ids."""
-    return id_stats(ids).lengths
-
-
 def _id_side(listed: DataFrame, stats: IdStats) -> DataFrame:
     """The id side of a piece join: broadcast when its measured size is bounded, else sort-merge."""
     return F.broadcast(listed) if stats.broadcastable else listed.hint("merge")

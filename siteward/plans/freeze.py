@@ -165,9 +165,3 @@ def freeze_thaw_roundtrip(db, exempt: DataFrame | None, ts: datetime | str, out_
                         f"{out}/thaw", policy, mode="contains")
     final = spark.read.parquet(thawed.paths[PERMISSION_TABLE])
     return grant_set_diff(db.realm_rl_fn, final)
-
-
-def action_log_for(ids: DataFrame, action: str, ts: datetime | str) -> DataFrame:
-    """The action-log rows for ``ids`` (one per distinct non-blank id)."""
-    return action_log_rows(ids, action, parse_run_time(ts)).select("action_time", "site_id", "action_taken")
-

@@ -8,7 +8,6 @@ column order of the live tables they copy, because rows are appended by position
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -78,5 +77,11 @@ SITE_MESSAGE = _schema(("site_id", S, False), ("message_id", L, True))
 MIGRATION = _schema(("site_id", S, False), ("bulk_migration_name", S, True), ("status", S, True))
 SITE_DELETE_CHOICE = _schema(("site_id", S, False), ("user_id", S, True), ("consent_time", TS, True))
 
-COUNTS = _schema(("output", S, False), ("n", L, False))
-FLAG = BooleanType()
+# Tables from outside the platform database that the inventory and listing reports accept.
+OUTSIDE_TABLES: dict[str, StructType] = {
+    "site_alias": SITE_ALIAS,
+    "site_resource": SITE_RESOURCE,
+    "site_message": SITE_MESSAGE,
+    "migration": MIGRATION,
+    "site_delete_choice": SITE_DELETE_CHOICE,
+}

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from siteward.sources.schemas import SOURCE_TABLES
+from siteward.sources.schemas import OUTSIDE_TABLES, SOURCE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -72,9 +72,11 @@ def read_table(
 ) -> DataFrame:
     """Read one source table under ``root`` and check it against its declared schema.
 
-    Only the file footers are consulted for the check, so it costs no data scan.
+    ``name`` is a platform table or one of the outside tables the reports accept (mail aliases,
+    resources, mail messages, migrations, deletion requests).  Only the file footers are
+    consulted for the check, so it costs no data scan.
     """
-    declared = schema if schema is not None else SOURCE_TABLES[name]
+    declared = schema if schema is not None else {**SOURCE_TABLES, **OUTSIDE_TABLES}[name]
     df = spark.read.parquet(table_path(root, name))
     return conform(df, declared, name, empty_as_null)
 
