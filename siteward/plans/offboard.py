@@ -106,12 +106,15 @@ def _write_once(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return spark.read.schema(df.schema).parquet(path)
 
 
-def rank_in_order(df: DataFrame, column: str, partitions: int = 8) -> DataFrame:
+def rank_in_order(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """``df`` with ``_rank``: the 0-based position of each row in ``column`` order.
 
-    Rows are range-partitioned and numbered within their partition; partition offsets come
-    from one count per partition.  No step gathers the rows into a single task.
+    Rows are range-partitioned (into the session's shuffle partition count unless given) and
+    numbered within their partition; partition offsets come from one count per partition.
+    No step gathers the rows into a single task.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(partitions, column).withColumn("_pid", F.spark_partition_id())
     local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(column)) - 1)
     sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))

@@ -13,6 +13,10 @@ Three file sinks share one checkpoint root:
 File sinks record each micro-batch in their own metadata log and the checkpoint records the
 source offsets, so a job stopped at any point and restarted from its checkpoint neither loses
 nor repeats a row.
+
+The deduplication state is kept in the RocksDB state store by default, off the JVM heap, so
+millions of distinct sites and logins do not press on executor memory.  The provider is
+recorded in the checkpoint: a restart must use the same one.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from siteward.functions.probe_text import UNKNOWN_USER
 from siteward.operators.triage import classify_probes
 from siteward.sources.schemas import PROBE_RESPONSE
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class ProbeStreamPaths:
@@ -41,12 +47,16 @@ class ProbeStreamPaths:
 
 
 def start_probe_triage(spark: SparkSession, source: str, paths: ProbeStreamPaths,
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                       state_store: str | None = ROCKSDB_STATE_STORE) -> list[StreamingQuery]:
     """Start the three streaming queries over the capture folder ``source``.
 
     With ``available_now`` the queries process what is there (in micro-batches of at most
-    ``max_files_per_trigger`` files) and stop; otherwise they keep running.
+    ``max_files_per_trigger`` files) and stop; otherwise they keep running.  ``state_store``
+    names the state store provider for the deduplication (``None`` keeps the session's).
     """
+    if state_store:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     reader = spark.readStream.schema(PROBE_RESPONSE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

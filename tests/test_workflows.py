@@ -218,3 +218,19 @@ def test_inventory_row_for_a_bare_site(spark):
 def test_triage_counts_add_up(spark, small_dir, work_dir):
     c = counts(triage_memberships(SourceTables(spark, small_dir), work_dir))
     assert c["probes"] == c["ok"] + c["unknown_site"] + c["unknown_user"] + c["unknown_error"]
+
+
+def test_list_freeze_in_chunks_equals_one_pass(spark, small_dir):
+    from siteward.operators.permissions import freeze_selection
+
+    db = SourceTables(spark, small_dir)
+    ids = db.site.filter(F.col("type").isin("project", "course")).select("site_id")
+    policy = FreezePolicy()
+    one = freeze_selection(db.realm_rl_fn, db.realm, db.realm_role, db.realm_function, ids, policy, "segment")
+    chunks = [ids.filter(F.abs(F.xxhash64("site_id")) % 4 == c) for c in range(4)]
+    parts = [freeze_selection(db.realm_rl_fn, db.realm, db.realm_role, db.realm_function, c, policy, "segment")
+             for c in chunks]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    assert sorted(map(tuple, union.distinct().collect())) == sorted(map(tuple, one.collect()))
