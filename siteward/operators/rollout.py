@@ -45,13 +45,18 @@ def cohort_workspace_sites(sites: DataFrame, users: DataFrame, cohort: DataFrame
     return workspace_sites(sites, members)
 
 
-def revert_workspaces(users: DataFrame, cohort: DataFrame) -> DataFrame:
-    """``~user_id`` of users whose eid or user_id equals a cohort value; only the user_id form."""
+def revert_workspaces(users: DataFrame, cohort: DataFrame, both_ids: bool = False) -> DataFrame:
+    """Workspace ids a rollback covers, for users whose eid or user_id equals a cohort value.
+
+    By default only ``~user_id`` is produced, so workspaces named after the login keep the
+    tool (as a rollout made them, they are left alone); ``both_ids=True`` adds ``~eid``.
+    """
     values = cohort.select(F.col("eid").alias("key")).filter(F.col("key").isNotNull()).distinct()
-    keyed = users.select("user_id", F.explode(F.array_distinct(F.array("eid", "user_id"))).alias("key"))
+    keyed = users.select("user_id", "eid", F.explode(F.array_distinct(F.array("eid", "user_id"))).alias("key"))
+    matched = keyed.join(values, "key", "left_semi")
+    names = [F.col("user_id")] + ([F.col("eid")] if both_ids else [])
     return (
-        keyed.join(values, "key", "left_semi")
-        .select(F.concat(F.lit("~"), F.col("user_id")).alias("site_id"))
+        matched.select(F.explode(F.array(*[F.concat(F.lit("~"), n) for n in names])).alias("site_id"))
         .distinct()
     )
 

@@ -69,14 +69,14 @@ def roll_out_tool(db, spec: ToolSpec, out_root: str, cohort: DataFrame | None =
     return WorkflowResult(stack_counts(rows), paths)
 
 
-def roll_back_tool(db, spec: ToolSpec, cohort: DataFrame, out_root: str) -> WorkflowResult:
+def roll_back_tool(db, spec: ToolSpec, cohort: DataFrame, out_root: str, both_ids: bool = False) -> WorkflowResult:
     """Remove the tool's property, tool and page from the cohort's ``~user_id`` workspaces.
 
-    Workspaces named after the login keep their tool.  Counts: properties_removed,
-    tools_removed, pages_removed; a second run removes nothing.
+    Workspaces named after the login keep their tool unless ``both_ids`` is set.  Counts:
+    properties_removed, tools_removed, pages_removed; a second run removes nothing.
     """
     out = out_root.rstrip("/")
-    workspaces = write_new(revert_workspaces(db.user_id_map, cohort), f"{out}/workspaces")
+    workspaces = write_new(revert_workspaces(db.user_id_map, cohort, both_ids), f"{out}/workspaces")
     removed_props, kept_props = remove_tool_properties(db.site_tool_property, workspaces, spec)
     removed_props = write_new(removed_props, f"{out}/removed/site_tool_property")
     write_new(kept_props, f"{out}/next/site_tool_property")

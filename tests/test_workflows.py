@@ -234,3 +234,31 @@ def test_list_freeze_in_chunks_equals_one_pass(spark, small_dir):
     for p in parts[1:]:
         union = union.unionByName(p)
     assert sorted(map(tuple, union.distinct().collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_rollback_with_both_ids_reaches_login_workspaces(spark, work_dir):
+    users = spark.createDataFrame([("u1", "e1")], "user_id string, eid string")
+    cohort = spark.createDataFrame([("e1",)], "eid string")
+    assert sorted(r.site_id for r in rollout.revert_workspaces(users, cohort).collect()) == ["~u1"]
+    assert sorted(r.site_id for r in rollout.revert_workspaces(users, cohort, both_ids=True).collect()) == ["~e1", "~u1"]
+
+
+def test_residual_grants_in_a_group_realm_only(spark):
+    realms = spark.createDataFrame([(1, "/site/s1"), (2, "/site/s1/group/g")], "realm_key bigint, realm_id string")
+    grants = spark.createDataFrame([(2, "u", 1, "1", "0")],
+                                   "realm_key bigint, user_id string, role_key bigint, active string, provided string")
+    ids = spark.createDataFrame([("s1",)], "site_id string")
+    assert members.residual_grants(grants, realms, ids).count() == 0
+    rows = members.residual_grants(grants, realms, ids, include_subrealms=True).collect()
+    assert [(r.site_id, r.realm_key, r.n) for r in rows] == [("s1", 2, 1)]
+
+
+def test_list_mode_logs_each_single_token_id_once(spark, work_dir):
+    from siteward.operators.scope import action_log_rows
+    from siteward.sources.id_lists import read_id_list
+
+    path = f"{work_dir}/ids.txt"
+    with open(path, "w") as fh:
+        fh.write("s1\ns1\ns2 note\n")
+    rows = action_log_rows(read_id_list(spark, path, "single_token"), "READ_ONLY_UPDATE", TS).collect()
+    assert [(r.site_id, r.action_taken) for r in rows] == [("s1", "READ_ONLY_UPDATE")]
