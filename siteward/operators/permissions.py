@@ -13,7 +13,9 @@ runs a sort-merge semi join, splitting a hot realm's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteward.functions.realm_match import match_realms, matched_realm_keys
@@ -76,8 +78,8 @@ def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, g
     The role x permission pairs come from the fixed dictionaries and are attached to each
     realm as a literal array, so no join between the realm set and the pairs is needed.
     """
-    role_list = dictionary_keys(roles, "role_key")
-    function_list = dictionary_keys(functions, "function_key")
+    keys = policy_keys(roles, functions)
+    role_list, function_list = keys.roles, keys.functions
     if len(role_list) * len(function_list) > MAX_SCOPE_PAIRS:
         raise ValueError("role x permission scope exceeds the dictionary bound")
     pairs = [
@@ -99,54 +101,62 @@ def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, g
     )
 
 
-def dictionary_keys(df: DataFrame, column: str, limit: int = MAX_DICTIONARY_KEYS) -> list:
-    """The distinct keys of a fixed dictionary (or a selection from one), checked against ``limit``."""
-    keys = sorted(r[column] for r in df.select(column).distinct().limit(limit + 1).collect() if r[column] is not None)
-    if len(keys) > limit:
-        raise ValueError(f"{column}: more than {limit} keys; not a fixed dictionary")
-    return keys
+@dataclass(frozen=True)
+class PolicyKeys:
+    """The role and permission keys a policy covers, read once from the fixed dictionaries."""
+
+    roles: tuple[int, ...]
+    functions: tuple[int, ...]
 
+    def condition(self) -> Column:
+        """The row's role and permission keys are both policy keys (NULL when a key is NULL)."""
+        return F.col("role_key").isin(list(self.roles)) & F.col("function_key").isin(list(self.functions))
 
-def in_policy(roles: DataFrame, functions: DataFrame):
-    """The row's role and permission keys are both policy keys (NULL when a key is NULL)."""
-    role_list = dictionary_keys(roles, "role_key")
-    function_list = dictionary_keys(functions, "function_key")
-    return F.col("role_key").isin(role_list) & F.col("function_key").isin(function_list)
+
+def policy_keys(roles: DataFrame, functions: DataFrame, limit: int = MAX_DICTIONARY_KEYS) -> PolicyKeys:
+    """Both key lists in one small job, each checked against ``limit`` (dictionaries are fixed)."""
+    tagged = roles.select(F.lit("r").alias("_kind"), F.col("role_key").alias("_key")).unionByName(
+        functions.select(F.lit("f").alias("_kind"), F.col("function_key").alias("_key"))
+    )
+    rows = tagged.filter(F.col("_key").isNotNull()).distinct().limit(2 * limit + 1).collect()
+    role_list = sorted(r["_key"] for r in rows if r["_kind"] == "r")
+    function_list = sorted(r["_key"] for r in rows if r["_kind"] == "f")
+    if len(role_list) > limit or len(function_list) > limit:
+        raise ValueError(f"more than {limit} role or permission keys; not a fixed dictionary")
+    return PolicyKeys(tuple(role_list), tuple(function_list))
 
 
-def _policy_split(grants: DataFrame, roles: DataFrame, functions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _policy_split(grants: DataFrame, keys: PolicyKeys) -> tuple[DataFrame, DataFrame]:
     """``(inside, outside)``: rows whose role and permission are both in the policy, and the rest.
 
     Plain ``IN`` filters over the dictionaries' key lists: they run map-side, reach the Parquet
     scan as pushed filters, and keep a later join on the inside slice from being moved below them.
     """
-    inside = in_policy(roles, functions)
+    inside = keys.condition()
     outside = ~inside | F.col("role_key").isNull() | F.col("function_key").isNull()
     return grants.filter(inside), grants.filter(outside)
 
 
-def revoke_grants(grants: DataFrame, selected: DataFrame, roles: DataFrame | None = None,
-                  functions: DataFrame | None = None) -> DataFrame:
+def revoke_grants(grants: DataFrame, selected: DataFrame, keys: PolicyKeys | None = None) -> DataFrame:
     """Next state of the grant table: every row whose triple is not selected, repeats kept.
 
-    When the policy's role and permission key sets are given (every selected triple carries
-    both), rows outside the policy pass through without a join, and only the in-policy slice
-    is anti-joined with the selection, so most of the table never crosses a shuffle.
+    When the policy's keys are given (every selected triple carries a policy role and
+    permission), rows outside the policy pass through without a join, and only the in-policy
+    slice is anti-joined with the selection, so most of the table never crosses a shuffle.
     """
     chosen = selected.select(*KEYS)
-    if roles is None or functions is None:
+    if keys is None:
         return grants.join(chosen, KEYS, "left_anti")
-    inside, outside = _policy_split(grants, roles, functions)
+    inside, outside = _policy_split(grants, keys)
     return outside.unionByName(inside.join(chosen, KEYS, "left_anti"))
 
 
-def removed_grants(grants: DataFrame, selected: DataFrame, roles: DataFrame | None = None,
-                   functions: DataFrame | None = None) -> DataFrame:
+def removed_grants(grants: DataFrame, selected: DataFrame, keys: PolicyKeys | None = None) -> DataFrame:
     """The rows a revoke deletes: all copies of each selected triple (in-policy rows only, if given)."""
     chosen = selected.select(*KEYS)
-    if roles is None or functions is None:
+    if keys is None:
         return grants.join(chosen, KEYS, "left_semi")
-    inside, _ = _policy_split(grants, roles, functions)
+    inside, _ = _policy_split(grants, keys)
     return inside.join(chosen, KEYS, "left_semi")
 
 

@@ -25,6 +25,7 @@ from siteward.functions.realm_match import clean_ids, match_realms, matched_real
 from siteward.operators.permissions import (
     freeze_selection,
     grant_set_diff,
+    policy_keys,
     removed_grants,
     restore_grants,
     revoke_grants,
@@ -51,16 +52,15 @@ def _freeze(db, ids: DataFrame, ts: datetime | str, out_root: str, policy: Freez
     snapshot_path, snapshot = write_snapshot(grants, out, PERMISSION_TABLE, when, snapshot_mode)
     selection = freeze_selection(grants, db.realm, db.realm_role, db.realm_function, ids, policy, mode, whole_segment)
     staged = write_new(selection, f"{out}/staged_selection")
-    roles = role_keys(db.realm_role, policy.roles)
-    functions = function_keys(db.realm_function, policy.functions)
+    keys = policy_keys(role_keys(db.realm_role, policy.roles), function_keys(db.realm_function, policy.functions))
     next_path = f"{out}/{PERMISSION_TABLE}_next"
-    after = write_new(revoke_grants(grants, staged, roles, functions), next_path)
+    after = write_new(revoke_grants(grants, staged, keys), next_path)
 
     rows = list(extra_counts or []) + [
         count_row("log_rows", logged),
         count_row("snapshot_rows", snapshot),
         count_row("staged", staged),
-        count_row("removed_rows", removed_grants(grants, staged, roles, functions)),
+        count_row("removed_rows", removed_grants(grants, staged, keys)),
         count_row("before", grants),
         count_row("after", after),
     ]

@@ -68,15 +68,15 @@ def test_first_k_uses_a_partial_group_limit(spark, small_dir, capsys):
 
 
 def test_revoke_joins_only_the_in_policy_slice(spark, small_dir, capsys):
-    from siteward.operators.permissions import revoke_grants
+    from siteward.operators.permissions import policy_keys, revoke_grants
     from siteward.operators.scope import function_keys, role_keys
 
     db = SourceTables(spark, small_dir)
     policy = FreezePolicy()
     targets = freeze_targets(db.site, policy.site_types, None)
     sel = freeze_selection(db.realm_rl_fn, db.realm, db.realm_role, db.realm_function, targets, policy, "contains")
-    nxt = revoke_grants(db.realm_rl_fn, sel, role_keys(db.realm_role, policy.roles),
-                        function_keys(db.realm_function, policy.functions))
+    keys = policy_keys(role_keys(db.realm_role, policy.roles), function_keys(db.realm_function, policy.functions))
+    nxt = revoke_grants(db.realm_rl_fn, sel, keys)
     text = plan_text(nxt, capsys)
     assert "Union" in text
     assert "PushedFilters: [Or(Or(Or(Not(In(role_key" in text
