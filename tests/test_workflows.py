@@ -262,3 +262,26 @@ def test_list_mode_logs_each_single_token_id_once(spark, work_dir):
         fh.write("s1\ns1\ns2 note\n")
     rows = action_log_rows(read_id_list(spark, path, "single_token"), "READ_ONLY_UPDATE", TS).collect()
     assert [(r.site_id, r.action_taken) for r in rows] == [("s1", "READ_ONLY_UPDATE")]
+
+
+def test_offboard_from_an_id_file_equals_a_table(spark, small_dir, work_dir):
+    from siteward.sources.id_lists import read_id_list
+
+    db = SourceTables(spark, small_dir)
+    ids = [r.site_id for r in project_ids(db).collect()]
+    path = f"{work_dir}/retire.txt"
+    with open(path, "w") as fh:
+        fh.write("# sites to retire\n\n" + "\n".join(ids) + "\n")
+    from_file = counts(offboard.offboard_sites(db, read_id_list(spark, path, "commented"), TS, f"{work_dir}/a"))
+    from_table = counts(offboard.offboard_sites(db, project_ids(db), TS, f"{work_dir}/b"))
+    assert from_file == from_table
+
+
+def test_exempt_site_hit_through_a_longer_target(spark):
+    from siteward.operators.permissions import exempt_sites_hit
+
+    realms = spark.createDataFrame([(1, "/site/p1"), (2, "/site/p12"), (3, "/site/q9")], "realm_key bigint, realm_id string")
+    exempt = spark.createDataFrame([("p12",), ("q9",)], "site_id string")
+    selected = spark.createDataFrame([(2, 1, 1), (2, 1, 2), (1, 1, 1)], "realm_key bigint, role_key bigint, function_key bigint")
+    rows = exempt_sites_hit(realms, exempt, selected).collect()
+    assert [(r.site_id, r.realm_key, r.grants) for r in rows] == [("p12", 2, 2)]
