@@ -13,7 +13,8 @@ column, Spark can only plan a nested loop over sites times realms.  Instead, eac
 cut into the substrings that could equal an id -- at each allowed start, of each length that
 some id has -- and those pieces are equi-joined to the ids.  The work is linear in the number
 of realms (realm length times distinct id lengths, both bounded by the column width), and
-the join is a plain equi-join.
+the join is a plain equi-join.  Under ``contains``, where every position is a start, starts
+are first narrowed to those whose leading characters begin some id (see ``_pieces``).
 
 The pieces side is many times larger than the realm table, and Spark's size estimate does not
 see that growth (it estimates from the realm file), so the join side is chosen here, not by
@@ -97,7 +98,7 @@ def _start_positions(realms: DataFrame, mode: str) -> DataFrame:
             "_s", F.lit(len(SITE_REALM_PREFIX) + 1)
         )
     if mode == "segment":
-        # sequence(a, b) counts down when b < a, so short ids are filtered out first.
+        # sequence(a, b) counts down when b < a, so realm ids shorter than 2 are filtered out first.
         return (
             realms.filter(n >= 2)
             .select("*", F.explode(F.sequence(F.lit(2), n)).alias("_s"))
@@ -111,9 +112,9 @@ def _start_positions(realms: DataFrame, mode: str) -> DataFrame:
 def _expansion_partitions(realms: DataFrame) -> int:
     """Tasks for the ``contains`` expansion: the session's shuffle partition count.
 
-    Under ``contains`` each realm row expands into hundreds of pieces (every start times every
-    id length), so realm rows are hash-spread by realm_key over that many tasks whatever the
-    file layout (one small file is one task).  The other rules expand a row a few times only.
+    Under ``contains`` each realm row expands into one row per character before the start
+    filter, so realm rows are hash-spread by realm_key over that many tasks whatever the file
+    layout (one small file is one task).  The other rules expand a row a few times only.
     The explicit count keeps AQE from coalescing the tiny realm shuffle back into one task,
     and the realm_key partitioning also serves the final deduplication.
     """
