@@ -72,29 +72,26 @@ def freeze_selection(
     )
 
 
+def _bigint_array(values) -> Column:
+    """A literal ``array<bigint>`` built from one SQL expression (one call, whatever its length)."""
+    return F.expr("array(" + ", ".join(f"{int(v)}L" for v in values) + ")") if values else F.array().cast("array<bigint>")
+
+
 def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, grants: DataFrame) -> DataFrame:
     """Every in-scope (realm, role, permission) combination, with ``granted`` telling whether it exists.
 
-    The role x permission pairs come from the fixed dictionaries and are attached to each
-    realm as a literal array, so no join between the realm set and the pairs is needed.
+    The role and permission keys come from the fixed dictionaries and are attached to each
+    realm as two literal arrays, exploded one after the other, so no join between the realm
+    set and the pairs is needed.
     """
     keys = policy_keys(roles, functions)
-    role_list, function_list = keys.roles, keys.functions
-    if len(role_list) * len(function_list) > MAX_SCOPE_PAIRS:
+    if len(keys.roles) * len(keys.functions) > MAX_SCOPE_PAIRS:
         raise ValueError("role x permission scope exceeds the dictionary bound")
-    pairs = [
-        F.struct(F.lit(r).cast("bigint").alias("role_key"), F.lit(f).cast("bigint").alias("function_key"))
-        for r in role_list
-        for f in function_list
-    ]
     realms = realm_keys.select("realm_key").distinct()
-    if pairs:
-        scope = realms.select("realm_key", F.explode(F.array(*pairs)).alias("p")).select(
-            "realm_key", F.col("p.role_key").alias("role_key"), F.col("p.function_key").alias("function_key")
-        )
-    else:
-        scope = realms.select("realm_key", F.lit(None).cast("bigint").alias("role_key"),
-                              F.lit(None).cast("bigint").alias("function_key")).limit(0)
+    scope = (
+        realms.select("realm_key", F.explode(_bigint_array(keys.roles)).alias("role_key"))
+        .select("realm_key", "role_key", F.explode(_bigint_array(keys.functions)).alias("function_key"))
+    )
     present = matching_grants(grants, roles, functions, realms).withColumn("_granted", F.lit(True))
     return scope.join(present, KEYS, "left").select(
         *KEYS, F.coalesce(F.col("_granted"), F.lit(False)).alias("granted")
@@ -109,18 +106,30 @@ class PolicyKeys:
     functions: tuple[int, ...]
 
     def condition(self) -> Column:
-        """The row's role and permission keys are both policy keys (NULL when a key is NULL)."""
-        return F.col("role_key").isin(list(self.roles)) & F.col("function_key").isin(list(self.functions))
+        """The row's role and permission keys are both policy keys (NULL when a key is NULL).
+
+        Written as one SQL expression, so a long key list costs one call to build.  An empty
+        list means no row is in the policy.
+        """
+        if not self.roles or not self.functions:
+            return F.lit(False)
+        return F.expr(
+            f"role_key IN ({', '.join(f'{int(k)}L' for k in self.roles)}) "
+            f"AND function_key IN ({', '.join(f'{int(k)}L' for k in self.functions)})"
+        )
 
 
 def policy_keys(roles: DataFrame, functions: DataFrame, limit: int = MAX_DICTIONARY_KEYS) -> PolicyKeys:
-    """Both key lists in one small job, each checked against ``limit`` (dictionaries are fixed)."""
+    """Both key lists in one small job (two result rows), each checked against ``limit``.
+
+    The inputs are selections from fixed dictionaries, so the two key sets are small.
+    """
     tagged = roles.select(F.lit("r").alias("_kind"), F.col("role_key").alias("_key")).unionByName(
         functions.select(F.lit("f").alias("_kind"), F.col("function_key").alias("_key"))
     )
-    rows = tagged.filter(F.col("_key").isNotNull()).distinct().limit(2 * limit + 1).collect()
-    role_list = sorted(r["_key"] for r in rows if r["_kind"] == "r")
-    function_list = sorted(r["_key"] for r in rows if r["_kind"] == "f")
+    rows = {r["_kind"]: r["_keys"] for r in tagged.groupBy("_kind").agg(F.collect_set("_key").alias("_keys")).collect()}
+    role_list = sorted(k for k in rows.get("r", []) if k is not None)
+    function_list = sorted(k for k in rows.get("f", []) if k is not None)
     if len(role_list) > limit or len(function_list) > limit:
         raise ValueError(f"more than {limit} role or permission keys; not a fixed dictionary")
     return PolicyKeys(tuple(role_list), tuple(function_list))

@@ -285,3 +285,12 @@ def test_exempt_site_hit_through_a_longer_target(spark):
     selected = spark.createDataFrame([(2, 1, 1), (2, 1, 2), (1, 1, 1)], "realm_key bigint, role_key bigint, function_key bigint")
     rows = exempt_sites_hit(realms, exempt, selected).collect()
     assert [(r.site_id, r.realm_key, r.grants) for r in rows] == [("p12", 2, 2)]
+
+
+def test_revoke_with_an_empty_policy_keeps_every_row(spark):
+    from siteward.operators.permissions import PolicyKeys, revoke_grants
+
+    grants = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 1, 2)], "realm_key bigint, role_key bigint, function_key bigint")
+    nothing = spark.createDataFrame([], "realm_key bigint, role_key bigint, function_key bigint")
+    for keys in (PolicyKeys((), (1,)), PolicyKeys((1,), ()), PolicyKeys((1, 2), (1, 2))):
+        assert revoke_grants(grants, nothing, keys).count() == 3
