@@ -25,12 +25,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "siteward", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "siteward", shuffle_partitions: int | None = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the recommended settings, for command-line runs and tests.
+
+    ``master=None`` keeps the master the launcher configured (``spark-submit`` on a cluster),
+    and ``shuffle_partitions=None`` keeps the cluster's partition count.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
