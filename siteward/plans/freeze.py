@@ -159,9 +159,8 @@ def freeze_thaw_roundtrip(db, exempt: DataFrame | None, ts: datetime | str, out_
     out = out_root.rstrip("/")
     frozen = freeze_by_type(db, exempt, ts, f"{out}/freeze", policy)
     spark = db.site.sparkSession
-    after_freeze = spark.read.parquet(frozen.paths[PERMISSION_TABLE])
     targets = spark.read.parquet(frozen.paths["targets"])
-    thawed = thaw_sites(db.replace(realm_rl_fn=after_freeze), frozen.paths["snapshot"], targets, ts,
-                        f"{out}/thaw", policy, mode="contains")
+    thawed = thaw_sites(db.with_paths(realm_rl_fn=frozen.paths[PERMISSION_TABLE]), frozen.paths["snapshot"],
+                        targets, ts, f"{out}/thaw", policy, mode="contains")
     final = spark.read.parquet(thawed.paths[PERMISSION_TABLE])
     return grant_set_diff(db.realm_rl_fn, final)

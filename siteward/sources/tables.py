@@ -105,6 +105,15 @@ class SourceTables:
         other.__dict__.update(tables)
         return other
 
+    def with_paths(self, **paths: str) -> "SourceTables":
+        """A copy in which the named tables are read from other locations, such as a workflow's
+        next states, each checked against its declared schema."""
+        tables = {
+            name: conform(self.spark.read.parquet(path), SOURCE_TABLES[name], name, self.empty_as_null)
+            for name, path in paths.items()
+        }
+        return self.replace(**tables)
+
     @cached_property
     def site(self) -> DataFrame:
         return self.table("site")

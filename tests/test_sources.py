@@ -10,7 +10,7 @@ from siteward.plans.triage import write_triage_report
 from siteward.sources.id_lists import read_id_list
 from siteward.sources.schemas import REALM
 from siteward.sources.sinks import MissingSnapshot, SnapshotExists, read_snapshot, snapshot_name, write_snapshot
-from siteward.sources.tables import SchemaMismatch, read_table, validate_source_tables
+from siteward.sources.tables import SchemaMismatch, SourceTables, read_table, validate_source_tables
 
 
 def test_schema_mismatch_is_an_error(spark, work_dir):
@@ -91,3 +91,12 @@ def test_triage_report_round_trip(spark, work_dir):
         ("s3", "200", "ok"),
     ], key=order)
     assert [r.value for r in spark.read.text(f"{work_dir}/triage/users_to_repair").collect()] == ["jo'e"]
+
+
+def test_with_paths_reads_next_states_with_checked_schemas(spark, small_dir, work_dir):
+    db = SourceTables(spark, small_dir)
+    db.realm_rl_fn.limit(5).write.parquet(f"{work_dir}/next")
+    assert db.with_paths(realm_rl_fn=f"{work_dir}/next").realm_rl_fn.count() == 5
+    spark.createDataFrame([(1, 2)], "realm_key bigint, role_key bigint").write.parquet(f"{work_dir}/bad")
+    with pytest.raises(SchemaMismatch):
+        db.with_paths(realm_rl_fn=f"{work_dir}/bad")
