@@ -294,3 +294,17 @@ def test_revoke_with_an_empty_policy_keeps_every_row(spark):
     nothing = spark.createDataFrame([], "realm_key bigint, role_key bigint, function_key bigint")
     for keys in (PolicyKeys((), (1,)), PolicyKeys((1,), ()), PolicyKeys((1, 2), (1, 2))):
         assert revoke_grants(grants, nothing, keys).count() == 3
+
+
+def test_rerun_stops_at_an_unfinished_write(spark, small_dir, work_dir):
+    import os
+
+    db = SourceTables(spark, small_dir)
+    ids = project_ids(db)
+    state = f"{work_dir}/state"
+    # Made-up leftover of a stopped run: an archive part with files but no commit marker.
+    spark.createDataFrame([("x", "u", 1)], "site_id string, user_id string, permission bigint").write.parquet(
+        f"{state}/archive/site_user/batch=00000")
+    os.remove(f"{state}/archive/site_user/batch=00000/_SUCCESS")
+    with pytest.raises(offboard.UnfinishedWrite):
+        offboard.offboard_sites(db, ids, TS, state)
