@@ -55,6 +55,12 @@ def approx_realm_member_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_realm_member_counts(SourceTables(spark, root).realm_rl_gr)
 
 
+def template_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Grants of frozen-type sites' own realms that differ from their type's template realm."""
+    db = SourceTables(spark, root)
+    return permissions.template_drift(db.site, db.realm, db.realm_rl_fn, POLICY.site_types)
+
+
 def largest_realms(spark: SparkSession, root: str) -> DataFrame:
     """The 20 realms holding the most membership grants (sizing and skew report)."""
     db = SourceTables(spark, root)

@@ -264,3 +264,60 @@ def exempt_sites_hit(realms: DataFrame, exempt: DataFrame, selected: DataFrame)
         .join(per_realm, "realm_key")
         .select("site_id", "realm_key", "realm_id", F.col("grants").cast("bigint").alias("grants"))
     )
+
+
+# Template realms are a handful of fixed rows; their grants are broadcast below this bound.
+MAX_TEMPLATE_GRANTS = 100_000
+SITE_TEMPLATE = "!site.template"
+
+
+def template_drift(sites: DataFrame, realms: DataFrame, grants: DataFrame, types) -> DataFrame:
+    """Grants of each site's own realm that differ from its type's template realm.
+
+    A site of type T is compared with ``!site.template.T`` when that realm exists, else with
+    ``!site.template``.  One row per differing (site, role, permission): ``side`` is
+    ``missing`` (the template grants it, the site realm does not) or ``extra`` (the reverse).
+    Compared as sets, so repeated grant rows do not count.
+
+    The template grants are counted before they are broadcast (templates are a few fixed
+    realms); each site realm's expected set is then as large as its template, and the
+    comparison is one full outer join on the grant triple.
+    """
+    typed = sites.filter(F.col("type").isin(list(types))).select("site_id", "type")
+    own = match_realms(realms, typed, "exact").select("site_id", "realm_key").join(typed, "site_id")
+    templates = realms.filter(F.col("realm_id").startswith(SITE_TEMPLATE)).select(
+        F.col("realm_key").alias("_template_key"), F.col("realm_id").alias("_template_id")
+    )
+    # The generic template is one realm (realm ids are unique): read its key as a scalar.
+    generic = [r["_template_key"] for r in templates.filter(F.col("_template_id") == SITE_TEMPLATE).limit(2).collect()]
+    fallback = F.lit(generic[0]).cast("bigint") if generic else F.lit(None).cast("bigint")
+    chosen = (
+        own.withColumn("_typed", F.concat(F.lit(SITE_TEMPLATE + "."), F.col("type")))
+        .join(F.broadcast(templates.withColumnRenamed("_template_id", "_typed")), "_typed", "left")
+        .select("site_id", "realm_key", F.coalesce("_template_key", fallback).alias("_template_key"))
+        .filter(F.col("_template_key").isNotNull())
+    )
+    template_grants = (
+        grants.select(F.col("realm_key").alias("_template_key"), "role_key", "function_key")
+        .join(F.broadcast(templates.select("_template_key")), "_template_key", "left_semi")
+        .distinct()
+    )
+    if template_grants.count() > MAX_TEMPLATE_GRANTS:
+        raise ValueError("template realms hold more grants than the broadcast bound")
+    expected = chosen.join(F.broadcast(template_grants), "_template_key").select(
+        "site_id", "realm_key", "role_key", "function_key", F.lit(True).alias("_expected")
+    )
+    actual = (
+        grants.select(*KEYS)
+        .join(chosen.select("realm_key", "site_id"), "realm_key")
+        .distinct()
+        .withColumn("_actual", F.lit(True))
+    )
+    return (
+        expected.join(actual, ["site_id", *KEYS], "full_outer")
+        .filter(F.col("_expected").isNull() | F.col("_actual").isNull())
+        .select(
+            "site_id", *KEYS,
+            F.when(F.col("_actual").isNull(), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
+        )
+    )

@@ -308,3 +308,19 @@ def test_rerun_stops_at_an_unfinished_write(spark, small_dir, work_dir):
     os.remove(f"{state}/archive/site_user/batch=00000/_SUCCESS")
     with pytest.raises(offboard.UnfinishedWrite):
         offboard.offboard_sites(db, ids, TS, state)
+
+
+def test_template_drift_against_typed_and_generic_templates(spark):
+    from siteward.operators.permissions import template_drift
+
+    sites = spark.createDataFrame([("a", "project"), ("b", "course"), ("w", "myworkspace")], "site_id string, type string")
+    realms = spark.createDataFrame(
+        [(1, "!site.template"), (2, "!site.template.project"), (10, "/site/a"), (11, "/site/b"), (12, "/site/w")],
+        "realm_key bigint, realm_id string")
+    grants = spark.createDataFrame(
+        [(1, 1, 1), (1, 1, 2), (2, 1, 1), (2, 2, 1),   # templates
+         (10, 1, 1), (10, 1, 1), (10, 3, 3),            # a: lacks (2, 1), has extra (3, 3)
+         (11, 1, 1), (11, 1, 2), (12, 9, 9)],           # b matches the generic template; w is not compared
+        "realm_key bigint, role_key bigint, function_key bigint")
+    rows = sorted(tuple(r) for r in template_drift(sites, realms, grants, ("project", "course")).collect())
+    assert rows == [("a", 10, 2, 1, "missing"), ("a", 10, 3, 3, "extra")]
