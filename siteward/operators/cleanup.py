@@ -21,11 +21,15 @@ def single_tool_sites(tools: DataFrame, registration: str = EVALUATION_REGISTRAT
 
 def reclassify_changes(sites: DataFrame, tools: DataFrame, registration: str = EVALUATION_REGISTRATION,
                        old: str = PROJECT_TYPE, new: str = EVALUATION_TYPE) -> DataFrame:
-    """``(site_id, old_type, new_type)`` for sites of type ``old`` whose only tool is ``registration``."""
+    """``(site_id, old_type, new_type)`` for sites of type ``old`` whose only tool is ``registration``.
+
+    Tool rows are narrowed to sites of type ``old`` before they are counted; every row of such
+    a site is kept, so "exactly one tool row" is decided on the site's whole tool list.
+    """
+    candidates = sites.filter(F.col("type") == old).select("site_id")
+    own_tools = tools.join(candidates, "site_id", "left_semi")
     return (
-        sites.filter(F.col("type") == old)
-        .select("site_id")
-        .join(single_tool_sites(tools, registration), "site_id", "left_semi")
+        candidates.join(single_tool_sites(own_tools, registration), "site_id", "left_semi")
         .select("site_id", F.lit(old).alias("old_type"), F.lit(new).alias("new_type"))
     )
 
