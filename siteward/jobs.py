@@ -61,6 +61,13 @@ def template_drift(spark: SparkSession, root: str) -> DataFrame:
     return permissions.template_drift(db.site, db.realm, db.realm_rl_fn, POLICY.site_types)
 
 
+def template_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sites per (type, role, permission, side) whose own realm drifts from the template."""
+    db = SourceTables(spark, root)
+    drift = permissions.template_drift(db.site, db.realm, db.realm_rl_fn, POLICY.site_types)
+    return permissions.template_drift_summary(db.site, drift)
+
+
 def largest_realms(spark: SparkSession, root: str) -> DataFrame:
     """The 20 realms holding the most membership grants (sizing and skew report)."""
     db = SourceTables(spark, root)

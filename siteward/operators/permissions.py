@@ -321,3 +321,16 @@ def template_drift(sites: DataFrame, realms: DataFrame, grants: DataFrame, types
             F.when(F.col("_actual").isNull(), F.lit("missing")).otherwise(F.lit("extra")).alias("side"),
         )
     )
+
+
+def template_drift_summary(sites: DataFrame, drift: DataFrame) -> DataFrame:
+    """Per site type, role, permission and side, how many sites drift from their template.
+
+    Each site has one own realm, so a drift row stands for one site; the count is a partial
+    aggregate over the (small) drift rows.
+    """
+    return (
+        drift.join(sites.select("site_id", "type"), "site_id")
+        .groupBy("type", "role_key", "function_key", "side")
+        .agg(F.count(F.lit(1)).alias("sites"))
+    )
