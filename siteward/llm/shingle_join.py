@@ -14,8 +14,9 @@ The steps are:
 
 1. equal sets become one node;
 2. sets that share a signature are gathered into clusters (connected components, no pairs);
-3. inside each cluster, exact intersections are computed; a large cluster is split into blocks, and
-   each pair of blocks is its own task;
+3. inside each cluster, sets of similar size are compared: pairs that share one of their rarest elements
+   are verified by exact intersection.  Many sets of one size are split into blocks, and each pair of
+   blocks is its own task;
 4. the links found give the final components.
 
 Words stand between ASCII white space, with A-Z in lower case.  NULL and empty texts have an empty
@@ -38,8 +39,8 @@ from siteward.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-# Sets in one block of a large cluster.
-BLOCK_SETS = 256
+# Sets of one cluster and size that are compared in one task; more are split.
+BLOCK_SETS = 1024
 # Up to so many ids are broadcast to pick documents (some 20 MB); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -120,7 +121,7 @@ def _sign(batch: pa.RecordBatch, percent: int, words_each: int) -> pa.RecordBatc
 
 
 def _clusters(sets: DataFrame) -> DataFrame:
-    """(set_a, cluster, in_cluster): sets that might have a partner, by the cluster that holds them both."""
+    """(set_a, cluster): sets that might have a partner, by the cluster that holds them both."""
     signed = sets.select("set_a", F.explode("signatures").alias("signature"))
     shared = settled(
         signed.groupBy("signature").agg(F.min("set_a").alias("hub"), F.max("set_a").alias("top"))
@@ -129,9 +130,7 @@ def _clusters(sets: DataFrame) -> DataFrame:
     )
     hubs = connected_components(signed.join(shared, "signature").select("set_a", "hub"))
     members = hubs.select(F.col("node").alias("set_a"), F.col("hub").alias("cluster"))
-    members = members.unionAll(members.select(F.col("cluster").alias("set_a"), "cluster").distinct())
-    sizes = settled(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("in_cluster")), "cluster-sizes")
-    return members.join(sizes, "cluster")
+    return members.unionAll(members.select(F.col("cluster").alias("set_a"), "cluster").distinct())
 
 
 def _elements(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
@@ -139,36 +138,64 @@ def _elements(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashed, pa.binary())], ["id", "elements"])
 
 
-def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """A matrix that tells which of the sets are similar enough, from exact intersections."""
-    n, sizes = len(sets), np.array([len(s) for s in sets])
-    values, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    new = np.r_[True, values[1:] != values[:-1]]
-    column = np.cumsum(new) - 1
+def _overlaps(column: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many columns each two of ``n`` owners have in common, from (column, owner) pairs sorted by column."""
     several = np.bincount(column)[column] > 1
-    column, owner = np.cumsum(new[several]) - 1, owner[several]
-    common = np.zeros((n, n), np.float64)
+    column, owner = column[several], owner[several]
+    column = np.cumsum(np.r_[False, column[1:] != column[:-1]]) if len(column) else column
+    common = np.zeros((n, n), np.float32)
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
         a, b = np.searchsorted(column, [start, start + _COLUMNS])
         has = np.zeros((n, int(column[b - 1]) + 1 - start), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         common += has @ has.T
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    return common
+
+
+def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """A matrix that tells which two of the sets are similar enough.
+
+    With their elements in order of rarity, two such sets share one of their first ones, so only pairs
+    that do are intersected.
+    """
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(n), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.r_[False, values[1:] != values[:-1]])
+    by_rarity = np.lexsort((column, np.bincount(column)[column], owner))
+    place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = np.zeros(len(values), bool)
+    first[by_rarity] = place < np.repeat(sizes - -(-sizes * percent // 100) + 1, sizes)
+    maybe = np.triu(_overlaps(column[first], owner[first], n) > 0, 1)
+    out = np.zeros((n, n), bool)
+    a, b = np.nonzero(maybe)
+    near = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    a, b = a[near], b[near]
+    if len(a) > 4 * n:  # many pairs among few sets: all their intersections at once
+        some = np.unique(np.r_[a, b])
+        number = np.zeros(n, np.int64)
+        number[some] = np.arange(len(some))
+        chosen = np.isin(owner, some)
+        both = _overlaps(column[chosen], number[owner[chosen]], len(some))[number[a], number[b]]
+    else:
+        both = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a, b)], np.float64)
+    similar = 100 * both.astype(np.float64) >= percent * (sizes[a] + sizes[b] - both.astype(np.float64))
+    out[a[similar], b[similar]] = True
+    return out | out.T
 
 
 def _verify(table: pa.Table, percent: int) -> pa.Table:
-    """One row for each set of a task: the smallest set it is connected with here, and its links."""
-    cluster = table["cluster"].to_numpy()
-    order = np.argsort(cluster, kind="stable")
-    ids, copies, block, apart = (table[c].to_numpy() for c in ("id", "copies", "block", "apart"))
+    """One row for each linked set of a task: the smallest set it is connected with here, and its links."""
+    group = table["group"].to_numpy()
+    order = np.argsort(group, kind="stable")
+    ids, copies, block, apart, larger = (table[c].to_numpy() for c in ("id", "copies", "block", "apart", "larger"))
     elements = table["elements"]
     out_id, out_hub, out_links = [], [], []
-    for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
+    for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
         link = linked([np.frombuffer(elements[int(i)].as_buffer(), np.uint64) for i in rows], percent)
-        np.fill_diagonal(link, False)
-        if apart[rows[0]]:  # pairs inside a block have a task of their own
+        link &= ~(larger[rows][:, None] & larger[rows][None, :])  # these meet in the next size's group
+        if apart[rows[0]]:  # and pairs inside a block have a task of their own
             link &= block[rows][:, None] != block[rows][None, :]
         label = ids[rows].copy()
         while True:
@@ -185,6 +212,31 @@ def _verify(table: pa.Table, percent: int) -> pa.Table:
     })
 
 
+def _tasks(members: DataFrame, percent: int) -> DataFrame:
+    """Which sets are compared in which task.
+
+    Linked sets are of the same size class or of neighbouring ones, so each class forms a group with the
+    next larger class.  Small groups share a task; blocks of a large one meet in pairs.
+    """
+    size = F.floor(F.log("n_shingles") / F.lit(1.01 * np.log(100 / percent))).cast("int")
+    grouped = members.select(
+        "id", "copies", "cluster",
+        F.explode(F.array(F.struct(size.alias("size"), F.lit(False).alias("larger")),
+                          F.struct((size - 1).alias("size"), F.lit(True).alias("larger")))).alias("g"),
+    ).select("id", "copies", F.xxhash64("cluster", "g.size").alias("group"), "g.larger")
+    sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("larger")).alias("own"))
+    sizes = settled(sizes.where("n > 1 AND own > 0").select("group", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")),
+                    "group-sizes")
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return (
+        grouped.join(sizes, "group")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumn("apart", F.col("block") != F.col("other"))
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("group", F.lit(1 << 10))).otherwise(F.xxhash64("group", low, high)))
+    )
+
+
 def _links(documents: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
     """(id, hub, links) from the exact comparison of the sets in each cluster."""
     ids = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
@@ -193,17 +245,8 @@ def _links(documents: DataFrame, members: DataFrame, percent: int, words_each: i
     hashed = map_slices(chosen, lambda b: _elements(b, words_each), "id bigint, elements binary")
     # Rows that repeat a doc_id with another text belong to another set.
     hashed = hashed.dropDuplicates(["id"])
-    blocks = F.ceil(F.col("in_cluster") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    # Small clusters share a task; blocks of a large one meet in pairs.
-    spread = (
-        members.withColumn("blocks", blocks).withColumn("block", own)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(1 << 10)))
-                    .otherwise(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))))
-    )
-    rows = hashed.join(spread, "id").select(
-        "task", "id", "copies", "cluster", "block", (F.col("block") != F.col("other")).alias("apart"), "elements"
+    rows = hashed.join(_tasks(members, percent), "id").select(
+        "task", "group", "id", "copies", "block", "apart", "larger", "elements"
     )
     return rows.groupBy("task").applyInArrow(lambda t: _verify(t, percent), "id bigint, hub bigint, links bigint")
 
@@ -226,7 +269,8 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words_each:
         "equal-sets",
     )
     members = settled(
-        classes.select("set_a", "id", "copies").join(_clusters(sets), "set_a").select("id", "copies", "cluster", "in_cluster"),
+        classes.select("set_a", "id", "copies", "n_shingles").join(_clusters(sets), "set_a")
+        .select("id", "copies", "n_shingles", "cluster"),
         "cluster-members",
     )
     links = settled(_links(documents, members, percent, words_each), "set-links")
