@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 # Trailer line: three-digit status, whitespace, a URL ending in /site/<id>/memberships.json.
 STATUS_LINE = r"^(\d{3})\s+http.*/site/(.+)/memberships\.json$"
-# Login after "eid=id=": letters, digits, _ . ' ; : ( ) and the ASCII range ',' to '@'.
-LOGIN_AFTER_EID = r"eid=id=([;:(),-@\w.']+)"
-# Login inside "id (...)": the same characters plus ']' and '&', closed by ')'.
-LOGIN_IN_PARENS = r"id \(([\]\&';:(),-@\w.]+)\)"
+# Characters of a login: letters, digits and "_"; quotes and parentheses; and all from "," to "@",
+# which has the remaining punctuation.
+LOGIN_CHARACTERS = r"\w'(),-@"
+LOGIN_AFTER_EID = rf"eid=id=([{LOGIN_CHARACTERS}]+)"
+LOGIN_IN_PARENS = rf"id \(([{LOGIN_CHARACTERS}&\]]+)\)"
 # Site context sometimes glued to the login.
 SITE_SUFFIX = r"::site.*$"
 

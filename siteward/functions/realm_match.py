@@ -43,14 +43,18 @@ BROADCAST_MAX_IDS = 1_000_000
 BROADCAST_MAX_CHARS = 64 * 1024 * 1024
 
 
-def clean_ids(ids: DataFrame, column: str = "site_id") -> DataFrame:
-    """Distinct, non-null, non-blank ids as a one-column ``site_id`` DataFrame."""
+def listed_ids(ids: DataFrame, column: str = "site_id") -> DataFrame:
+    """Non-null, non-blank ids as a one-column ``site_id`` DataFrame, repeats kept.
+
+    Semi and anti joins take these: an aggregate on that side would keep Spark from splitting a hot key.
+    """
     col = F.col(column)
-    return (
-        ids.select(col.alias("site_id"))
-        .filter(col.isNotNull() & (F.trim(col) != F.lit("")))
-        .distinct()
-    )
+    return ids.select(col.alias("site_id")).filter(col.isNotNull() & (F.trim(col) != F.lit("")))
+
+
+def clean_ids(ids: DataFrame, column: str = "site_id") -> DataFrame:
+    """The distinct :func:`listed_ids`."""
+    return listed_ids(ids, column).distinct()
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,10 @@ broadcast by AQE (small id sets) or split by AQE's skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteward.functions.realm_match import clean_ids, match_realms, matched_realm_keys
+from siteward.functions.realm_match import clean_ids, listed_ids, match_realms
 
 MEMBERSHIP_COLUMNS = ["realm_key", "user_id", "role_key", "active", "provided"]
 SITE_USER_COLUMNS = ["site_id", "user_id", "permission"]
@@ -49,21 +49,12 @@ def roster_archive_rows(roster: DataFrame) -> DataFrame:
     return roster.select("site_id", F.col("eid").alias("user_id"), "role_name")
 
 
-def archive_rule_breaks(rows: DataFrame, columns: list[str], max_length: int = ARCHIVE_MAX_LENGTH) -> DataFrame:
-    """Rows with a NULL or over-long value in one of ``columns`` (the roster archive's rules)."""
-    bad = None
+def breaks_archive_rules(columns: list[str], max_length: int = ARCHIVE_MAX_LENGTH) -> Column:
+    """Whether one of ``columns`` is NULL or too long for the roster archive."""
+    bad = F.lit(False)
     for c in columns:
-        cond = F.col(c).isNull() | (F.length(F.col(c)) > max_length)
-        bad = cond if bad is None else (bad | cond)
-    return rows.filter(bad)
-
-
-def archive_rule_passes(rows: DataFrame, columns: list[str], max_length: int = ARCHIVE_MAX_LENGTH) -> DataFrame:
-    cond = None
-    for c in columns:
-        ok = F.col(c).isNotNull() & (F.length(F.col(c)) <= max_length)
-        cond = ok if cond is None else (cond & ok)
-    return rows.filter(cond)
+        bad = bad | F.col(c).isNull() | (F.length(c) > max_length)
+    return bad
 
 
 def check_archive_rows(memberships: DataFrame) -> DataFrame:
@@ -89,7 +80,7 @@ def check_archive_rows(memberships: DataFrame) -> DataFrame:
 
 def split_site_users(site_users: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(removed, kept)`` site_user rows: rows of listed sites, and all others; repeats kept."""
-    listed = clean_ids(ids)
+    listed = listed_ids(ids)
     return (
         site_users.join(listed, "site_id", "left_semi"),
         site_users.join(listed, "site_id", "left_anti"),
@@ -97,8 +88,8 @@ def split_site_users(site_users: DataFrame, ids: DataFrame) -> tuple[DataFrame,
 
 
 def offboard_realm_keys(realms: DataFrame, ids: DataFrame) -> DataFrame:
-    """Distinct keys of the realms an offboarding clears: ``/site/<id>`` and everything below it."""
-    return matched_realm_keys(match_realms(realms, ids, "prefix"))
+    """Keys of the realms an offboarding clears: ``/site/<id>`` and all below it; once for each id that matches."""
+    return match_realms(realms, ids, "prefix").select("realm_key")
 
 
 def split_memberships(memberships: DataFrame, realm_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +126,7 @@ def restore_rows(archive: DataFrame, live: DataFrame, columns: list[str]) -> Dat
 
 def restore_site_users(live: DataFrame, archive: DataFrame, ids: DataFrame) -> DataFrame:
     """Archived member rows of listed sites that are missing from the live site_user table."""
-    archived = archive.select(*SITE_USER_COLUMNS).join(clean_ids(ids), "site_id", "left_semi")
+    archived = archive.select(*SITE_USER_COLUMNS).join(listed_ids(ids), "site_id", "left_semi")
     return restore_rows(archived, live, SITE_USER_COLUMNS)
 
 
@@ -147,11 +138,8 @@ def restore_realm_members(live: DataFrame, archive: DataFrame, realms: DataFrame
 
 def residual_members(site_users: DataFrame, ids: DataFrame) -> DataFrame:
     """Remaining site_user rows per listed site (repeats counted); clean sites give no row."""
-    return (
-        site_users.join(clean_ids(ids), "site_id", "left_semi")
-        .groupBy("site_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = site_users.groupBy("site_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(listed_ids(ids), "site_id", "left_semi")
 
 
 def residual_grants(memberships: DataFrame, realms: DataFrame, ids: DataFrame,
@@ -169,12 +157,7 @@ def residual_grants(memberships: DataFrame, realms: DataFrame, ids: DataFrame,
             realms.select("realm_key", F.expr("substring(realm_id, 7)").alias("site_id"))
             .join(listed, "site_id")
         )
-    counts = (
-        memberships.select("realm_key")
-        .join(scoped.select("realm_key").distinct(), "realm_key", "left_semi")
-        .groupBy("realm_key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = memberships.groupBy("realm_key").agg(F.count(F.lit(1)).alias("n"))
     return scoped.join(counts, "realm_key").select("site_id", "realm_key", "n")
 
 
@@ -204,16 +187,9 @@ def offboard_preview_by_site(sites: DataFrame, realms: DataFrame, memberships: D
     row per key before it is joined, so a hot site or realm never crosses the shuffle whole.
     """
     present = existing_ids(sites, ids)
-    per_site_users = (
-        site_users.join(present, "site_id", "left_semi").groupBy("site_id").agg(F.count(F.lit(1)).alias("site_users"))
-    )
+    per_site_users = site_users.groupBy("site_id").agg(F.count(F.lit(1)).alias("site_users"))
     pairs = match_realms(realms, present, "prefix").select("site_id", "realm_key")
-    per_realm = (
-        memberships.select("realm_key")
-        .join(pairs.select("realm_key").distinct(), "realm_key", "left_semi")
-        .groupBy("realm_key")
-        .agg(F.count(F.lit(1)).alias("g"))
-    )
+    per_realm = memberships.groupBy("realm_key").agg(F.count(F.lit(1)).alias("g"))
     per_site_grants = pairs.join(per_realm, "realm_key").groupBy("site_id").agg(F.sum("g").alias("grants"))
     per_site_roster = (
         member_roster(sites, realms, memberships, roles, users, present)

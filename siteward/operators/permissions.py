@@ -24,12 +24,6 @@ from siteward.policy import FreezePolicy
 
 KEYS = ["realm_key", "role_key", "function_key"]
 
-# Upper bound on role x permission pairs listed by grant_scope: both dictionaries are fixed
-# (tens of roles, a few hundred permissions), so the pair list is a small literal.
-MAX_SCOPE_PAIRS = 20_000
-# Upper bound on the keys read from one fixed dictionary into a literal list.
-MAX_DICTIONARY_KEYS = 10_000
-
 
 def matching_grants(grants: DataFrame, roles: DataFrame, functions: DataFrame, realm_keys: DataFrame) -> DataFrame:
     """Distinct grant triples whose role, permission and realm keys are all in scope.
@@ -85,8 +79,6 @@ def grant_scope(realm_keys: DataFrame, roles: DataFrame, functions: DataFrame, g
     set and the pairs is needed.
     """
     keys = policy_keys(roles, functions)
-    if len(keys.roles) * len(keys.functions) > MAX_SCOPE_PAIRS:
-        raise ValueError("role x permission scope exceeds the dictionary bound")
     realms = realm_keys.select("realm_key").distinct()
     scope = (
         realms.select("realm_key", F.explode(_bigint_array(keys.roles)).alias("role_key"))
@@ -119,10 +111,10 @@ class PolicyKeys:
         )
 
 
-def policy_keys(roles: DataFrame, functions: DataFrame, limit: int = MAX_DICTIONARY_KEYS) -> PolicyKeys:
-    """Both key lists in one small job (two result rows), each checked against ``limit``.
+def policy_keys(roles: DataFrame, functions: DataFrame) -> PolicyKeys:
+    """Both key lists in one small job (two result rows).
 
-    The inputs are selections from fixed dictionaries, so the two key sets are small.
+    The inputs are what a caller's name lists select from the dictionaries, so those bound both.
     """
     tagged = roles.select(F.lit("r").alias("_kind"), F.col("role_key").alias("_key")).unionByName(
         functions.select(F.lit("f").alias("_kind"), F.col("function_key").alias("_key"))
@@ -130,8 +122,6 @@ def policy_keys(roles: DataFrame, functions: DataFrame, limit: int = MAX_DICTION
     rows = {r["_kind"]: r["_keys"] for r in tagged.groupBy("_kind").agg(F.collect_set("_key").alias("_keys")).collect()}
     role_list = sorted(k for k in rows.get("r", []) if k is not None)
     function_list = sorted(k for k in rows.get("f", []) if k is not None)
-    if len(role_list) > limit or len(function_list) > limit:
-        raise ValueError(f"more than {limit} role or permission keys; not a fixed dictionary")
     return PolicyKeys(tuple(role_list), tuple(function_list))
 
 
@@ -266,8 +256,6 @@ def exempt_sites_hit(realms: DataFrame, exempt: DataFrame, selected: DataFrame)
     )
 
 
-# Template realms are a handful of fixed rows; their grants are broadcast below this bound.
-MAX_TEMPLATE_GRANTS = 100_000
 SITE_TEMPLATE = "!site.template"
 
 
@@ -279,13 +267,15 @@ def template_drift(sites: DataFrame, realms: DataFrame, grants: DataFrame, types
     ``missing`` (the template grants it, the site realm does not) or ``extra`` (the reverse).
     Compared as sets, so repeated grant rows do not count.
 
-    The template grants are counted before they are broadcast (templates are a few fixed
-    realms); each site realm's expected set is then as large as its template, and the
+    Only the templates of the given types and the generic one are used.  Their distinct grants are
+    at most one for each of these templates, roles and permissions, so they are broadcast.  Each site realm's expected set is then as large as its template, and the
     comparison is one full outer join on the grant triple.
     """
-    typed = sites.filter(F.col("type").isin(list(types))).select("site_id", "type")
+    types = list(types)
+    typed = sites.filter(F.col("type").isin(types)).select("site_id", "type")
     own = match_realms(realms, typed, "exact").select("site_id", "realm_key").join(typed, "site_id")
-    templates = realms.filter(F.col("realm_id").startswith(SITE_TEMPLATE)).select(
+    names = [SITE_TEMPLATE, *(f"{SITE_TEMPLATE}.{t}" for t in types)]
+    templates = realms.filter(F.col("realm_id").isin(names)).select(
         F.col("realm_key").alias("_template_key"), F.col("realm_id").alias("_template_id")
     )
     # The generic template is one realm (realm ids are unique): read its key as a scalar.
@@ -302,8 +292,6 @@ def template_drift(sites: DataFrame, realms: DataFrame, grants: DataFrame, types
         .join(F.broadcast(templates.select("_template_key")), "_template_key", "left_semi")
         .distinct()
     )
-    if template_grants.count() > MAX_TEMPLATE_GRANTS:
-        raise ValueError("template realms hold more grants than the broadcast bound")
     expected = chosen.join(F.broadcast(template_grants), "_template_key").select(
         "site_id", "realm_key", "role_key", "function_key", F.lit(True).alias("_expected")
     )

@@ -10,7 +10,7 @@ from siteward.operators.reports import site_member_count
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++): about 1.6%
 # error per estimate, with 4096 registers per realm in the aggregation buffer.
-REALM_MEMBER_RSD = 0.02
+MEMBER_SKETCH_BITS = 12
 # percentile_approx accuracy: the rank error is at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -52,14 +52,16 @@ def orphan_site_realms(realms: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def approx_realm_member_counts(memberships: DataFrame, rsd: float = REALM_MEMBER_RSD) -> DataFrame:
-    """Estimated distinct members per realm, from a mergeable HyperLogLog++ sketch.
+def approx_realm_member_counts(memberships: DataFrame, sketch_bits: int = MEMBER_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct members per realm, from a mergeable HyperLogLog sketch.
+
+    Small sets are counted exactly; the error for large ones stays within some 2%.
 
     The sketch is aggregated map-side, so the hot campus-wide realm costs one sketch per
     task rather than its rows crossing the shuffle.
     """
     return memberships.groupBy("realm_key").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("members")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("members")
     )
 
 

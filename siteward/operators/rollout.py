@@ -68,6 +68,13 @@ def users_without_workspace(sites: DataFrame, users: DataFrame) -> DataFrame:
     return users.select("user_id", "eid").join(reached, "user_id", "left_anti")
 
 
+def cohort_tool_audit(tools: DataFrame, users: DataFrame, cohort: DataFrame, spec: ToolSpec) -> DataFrame:
+    """:func:`tool_audit` for the workspaces of a cohort's logins, with every tool column and the owner's ids."""
+    members = users.join(cohort.select("eid"), "eid", "left_semi")
+    matching = tools.filter((F.col("registration") == spec.registration) & F.col("title").contains(spec.title))
+    return matching.join(workspace_keys(members), "site_id").select(*tools.columns, "eid", "user_id")
+
+
 def tool_audit(tools: DataFrame, users: DataFrame, spec: ToolSpec) -> DataFrame:
     """Workspace tools that already are the rollout's tool: one row per (tool, owning user).
 

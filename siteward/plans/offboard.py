@@ -4,26 +4,25 @@ Layout of one offboarding job's state folder::
 
     batches/                 (site_id, batch): the listed ids, numbered in site_id order
     realm_batches/           (realm_key, batch): each matched realm, owned by its first batch
-    staged/<table>/batch=N   batched runs only: the affected rows of each table, written in
-                             one pass and partitioned by batch, so a batch reads only its own
-                             rows instead of scanning the full tables again
-    archive/<table>/batch=N  archived rows of batch N (site_user, realm_rl_gr, roster,
-                             roster_rejected)
-    action_log/              DELETE_MEMBERS rows; a batch's rows are its commit point
+    archive/<table>/         archived rows (site_user, realm_rl_gr, roster), a folder for each
+                             range of batches, partitioned by batch
+    action_log/              DELETE_MEMBERS rows; a batch is done once all its ids are logged
     next/<table>             next site_user, realm_rl_gr and site tables
 
-A batch writes its archive parts first and its log rows last.  A restart reads the log,
-skips ids already logged for this run, reuses archive parts that a stopped run finished
-(their ``_SUCCESS`` marker exists) and never writes one twice, so no archive or log row is
+Every write goes to a folder of its own.  Only folders with Spark's ``_SUCCESS`` marker count, so
+what a stopped run left unfinished is ignored and written anew.  A restart skips the ranges that
+are archived already and logs only ids that the log lacks, so no archive or log row is
 duplicated.  Because every realm belongs to exactly one batch, a grant in a realm matched by
 ids of two batches is archived once, as it would be by a single pass.
 
 Roster rows break the archive's rules when a value is NULL or longer than 99 characters;
-they are written to ``roster_rejected`` rather than dropped.
+they are archived with ``rejected`` set rather than dropped.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -34,8 +33,7 @@ from siteward.functions.realm_match import clean_ids, match_realms
 from siteward.operators.members import (
     MEMBERSHIP_COLUMNS,
     SITE_USER_COLUMNS,
-    archive_rule_breaks,
-    archive_rule_passes,
+    breaks_archive_rules,
     member_roster,
     restore_realm_members,
     restore_site_users,
@@ -49,21 +47,16 @@ from siteward.plans.common import WorkflowResult, count_row, difference_row, sta
 from siteward.policy import DELETE_MEMBERS, UNDELETE_MEMBERS
 from siteward.session import parse_run_time, run_time
 from siteward.sources.schemas import ACTION_LOG, ARCHIVE_REALM_RL_GR, ARCHIVE_ROSTER, ARCHIVE_SITE_USER
-from siteward.sources.sinks import append_rows, committed, empty_frame, exists, read_or_empty, write_new
+from siteward.sources.sinks import append_rows, empty_frame, finished_writes, read_or_empty, write_new
 
 ROSTER_COLUMNS = ["site_id", "user_id", "role_name"]
 ARCHIVE_SCHEMAS = {
     "site_user": ARCHIVE_SITE_USER,
     "realm_rl_gr": ARCHIVE_REALM_RL_GR,
     "roster": ARCHIVE_ROSTER,
-    "roster_rejected": ARCHIVE_ROSTER,
 }
 
 
-class UnfinishedWrite(RuntimeError):
-    """A folder holds an unfinished write from an earlier run; it must be inspected by hand."""
-
-
 @dataclass(frozen=True)
 class OffboardState:
     root: str
@@ -80,30 +73,21 @@ class OffboardState:
     def log(self) -> str:
         return f"{self.root}/action_log"
 
-    def staged(self, table: str) -> str:
-        return f"{self.root}/staged/{table}"
-
     def archive(self, table: str) -> str:
         return f"{self.root}/archive/{table}"
 
-    def archive_part(self, table: str, batch: int) -> str:
-        return f"{self.archive(table)}/batch={batch:05d}"
-
     def next(self, table: str) -> str:
         return f"{self.root}/next/{table}"
 
 
-def _write_once(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` unless a finished write is already there; never overwrite anything."""
+def _write_once(df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Write ``df`` under ``path`` unless a finished write is there; also returns that write's folder."""
     spark = df.sparkSession
-    if committed(spark, path):
-        return spark.read.schema(df.schema).parquet(path)
-    if exists(spark, path):
-        raise UnfinishedWrite(f"{path} holds an unfinished write")
-    if partition_by is None:
-        return write_new(df, path)
-    df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    finished = finished_writes(spark, f"{path}/attempt-*")
+    if not finished:
+        finished = [f"{path}/attempt-{uuid.uuid4().hex}"]
+        df.write.mode("errorifexists").parquet(finished[0])
+    return spark.read.schema(df.schema).parquet(finished[0]), finished[0]
 
 
 def rank_in_order(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
@@ -143,67 +127,47 @@ def assign_realm_batches(realms: DataFrame, batches: DataFrame) -> DataFrame:
     return pairs.join(batches, "site_id").groupBy("realm_key").agg(F.min("batch").alias("batch"))
 
 
-def completed_ids(spark: SparkSession, log_path: str, action: str, ts: datetime) -> DataFrame:
-    """Ids the log already records for this run's action and run time."""
+def logged_ids(spark: SparkSession, log_path: str, action: str, ts: datetime) -> DataFrame:
+    """The ids in the log for this run's action and run time, one row for each log row."""
     log = read_or_empty(spark, log_path, ACTION_LOG)
-    return (
-        log.filter((F.col("action_taken") == action) & (F.col("action_time") == run_time(ts)))
-        .select("site_id")
-        .distinct()
-    )
+    return log.filter((F.col("action_taken") == action) & (F.col("action_time") == run_time(ts))).select("site_id")
 
 
 def read_archive(spark: SparkSession, path: str, table: str) -> DataFrame:
     """All finished batches of one archive table (declared columns only)."""
     schema = ARCHIVE_SCHEMAS[table]
-    if not exists(spark, path):
-        return empty_frame(spark, schema)
-    return spark.read.parquet(path).select(*schema.fieldNames())
-
-
-@dataclass(frozen=True)
-class _BatchSources:
-    """Where a batch finds its rows: the full tables (one pass) or the per-batch staged rows."""
-
-    site_users: DataFrame
-    grants: DataFrame
-    roster: DataFrame | None
-
-
-def _stage(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame) -> _BatchSources:
-    """Write each table's affected rows once, tagged and partitioned by batch."""
-    users = _write_once(db.site_user.select(*SITE_USER_COLUMNS).join(batches, "site_id"),
-                        state.staged("site_user"), "batch")
-    grants = _write_once(db.realm_rl_gr.select(*MEMBERSHIP_COLUMNS).join(realm_batches, "realm_key"),
-                         state.staged("realm_rl_gr"), "batch")
-    roster = roster_archive_rows(
-        member_roster(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, batches.select("site_id"))
-    )
-    roster = _write_once(roster.join(batches, "site_id"), state.staged("roster"), "batch")
-    return _BatchSources(users, grants, roster)
-
-
-def _offboard_batch(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame, k: int,
-                    when: datetime, sources: _BatchSources | None) -> None:
-    batch_ids = batches.filter(F.col("batch") == k).select("site_id")
-    if sources is None:
-        removed_users, _ = split_site_users(db.site_user, batch_ids)
-        owned = realm_batches.filter(F.col("batch") == k).select("realm_key")
-        removed_grants, _ = split_memberships(db.realm_rl_gr, owned)
-        roster = roster_archive_rows(
-            member_roster(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, batch_ids)
-        )
-    else:
-        removed_users = sources.site_users.filter(F.col("batch") == k)
-        removed_grants = sources.grants.filter(F.col("batch") == k)
-        roster = sources.roster.filter(F.col("batch") == k)
-    _write_once(removed_users.select(*SITE_USER_COLUMNS), state.archive_part("site_user", k))
-    _write_once(removed_grants.select(*MEMBERSHIP_COLUMNS), state.archive_part("realm_rl_gr", k))
-    roster = roster.select(*ROSTER_COLUMNS)
-    _write_once(archive_rule_passes(roster, ROSTER_COLUMNS), state.archive_part("roster", k))
-    _write_once(archive_rule_breaks(roster, ROSTER_COLUMNS), state.archive_part("roster_rejected", k))
-
-    append_rows(action_log_rows(batch_ids, DELETE_MEMBERS, when), state.log)
+    finished = finished_writes(spark, f"{path}/batches-*")
+    rows = empty_frame(spark, schema)
+    for folder in finished:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(folder).select(*schema.fieldNames()))
+    return rows
+
+
+def _archive(rows: DataFrame, path: str, last: int) -> None:
+    """Write the rows of all batches up to ``last`` that no finished write holds yet."""
+    ranges = [re.search(r"/batches-(\d+)-(\d+)-", p) for p in finished_writes(rows.sparkSession, f"{path}/batches-*")]
+    first = max([0, *(int(r[2]) + 1 for r in ranges if r)])
+    if first <= last:
+        chosen = rows.filter(F.col("batch").between(first, last))
+        chosen.write.partitionBy("batch").parquet(f"{path}/batches-{first}-{last}-{uuid.uuid4().hex}")
+
+
+def _offboard_batches(db, state: OffboardState, batches: DataFrame, realm_batches: DataFrame, last: int,
+                      when: datetime) -> None:
+    """Archive and log what is open of the batches up to ``last``, with one write for each table."""
+    chosen = batches.filter(F.col("batch") <= last)
+    _archive(db.site_user.select(*SITE_USER_COLUMNS).join(batches, "site_id"), state.archive("site_user"), last)
+    _archive(db.realm_rl_gr.select(*MEMBERSHIP_COLUMNS).join(realm_batches, "realm_key"),
+             state.archive("realm_rl_gr"), last)
+    roster = roster_archive_rows(member_roster(
+        db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, chosen.select("site_id")
+    )).select(*ROSTER_COLUMNS)
+    roster = roster.withColumn("rejected", breaks_archive_rules(ROSTER_COLUMNS)).join(batches, "site_id")
+    _archive(roster, state.archive("roster"), last)
+
+    logged = logged_ids(batches.sparkSession, state.log, DELETE_MEMBERS, when)
+    missing = chosen.select("site_id").join(logged, "site_id", "left_anti")
+    append_rows(action_log_rows(missing, DELETE_MEMBERS, when), state.log)
 
 
 def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batch_size: int | None = None,
@@ -216,49 +180,43 @@ def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batc
     known users and roles only) is archived for people to read; sub-realm and unmapped
     members have no roster row but are archived and removed.
 
-    With ``batch_size`` the ids are processed in site_id order in batches of that size;
-    ``max_batches`` stops after that many batches (a later call with the same state folder
-    and run time resumes).  Counts: log_rows, roster_rows, site_user_archived,
-    site_user_removed, grants_archived, grants_removed, sites_unpublished.  Until every batch
-    is done, the counts cover the finished batches and the removal counts are left out.
+    With ``batch_size`` the ids are numbered in site_id order in batches of that size;
+    ``max_batches`` stops after that many batches.  A later call with the same state folder
+    and run time resumes, also after a call that was interrupted.  Counts: log_rows, roster_rows,
+    site_user_archived, site_user_removed, grants_archived, grants_removed, sites_unpublished.
+    Until every batch is done, the counts cover the finished batches and the removal counts are
+    left out.
     """
     spark = db.site.sparkSession
     when = parse_run_time(ts)
     state = OffboardState(state_root.rstrip("/"))
 
-    batches = _write_once(assign_batches(ids, batch_size), state.batches)
-    realm_batches = _write_once(assign_realm_batches(db.realm, batches), state.realm_batches)
+    batches, _ = _write_once(assign_batches(ids, batch_size), state.batches)
+    realm_batches, _ = _write_once(assign_realm_batches(db.realm, batches), state.realm_batches)
 
-    done = completed_ids(spark, state.log, DELETE_MEMBERS, when)
-    pending = sorted(
-        r["batch"] for r in batches.join(done, "site_id", "left_anti").select("batch").distinct().collect()
-    )
-    todo = pending if max_batches is None else pending[:max_batches]
-    sources = _stage(db, state, batches, realm_batches) if (batch_size is not None and todo) else None
-    for k in todo:
-        _offboard_batch(db, state, batches, realm_batches, k, when, sources)
+    pending = batches.join(logged_ids(spark, state.log, DELETE_MEMBERS, when), "site_id", "left_anti").agg(
+        F.min("batch").alias("first"), F.max("batch").alias("last")
+    ).first()
+    finished = True
+    if pending["first"] is not None:
+        last = pending["last"] if max_batches is None else min(pending["last"], pending["first"] + max_batches - 1)
+        finished = last == pending["last"]
+        _offboard_batches(db, state, batches, realm_batches, last, when)
 
-    finished = len(todo) == len(pending)
     paths = {"state": state.root, "action_log": state.log}
-    if finished:
-        all_ids = batches.select("site_id")
-        _, kept_users = split_site_users(db.site_user, all_ids)
-        _, kept_grants = split_memberships(db.realm_rl_gr, realm_batches.select("realm_key"))
-        next_users = _write_once(kept_users, state.next("site_user"))
-        next_grants = _write_once(kept_grants, state.next("realm_rl_gr"))
-        _write_once(unpublish_sites(db.site, all_ids), state.next("site"))
-        paths.update({t: state.next(t) for t in ("site_user", "realm_rl_gr", "site")})
-    else:
-        next_users = next_grants = None
-
     rows = [
-        count_row("log_rows", completed_ids(spark, state.log, DELETE_MEMBERS, when)),
-        count_row("roster_rows", read_archive(spark, state.archive("roster"), "roster").unionByName(
-            read_archive(spark, state.archive("roster_rejected"), "roster_rejected"))),
+        count_row("log_rows", logged_ids(spark, state.log, DELETE_MEMBERS, when)),
+        count_row("roster_rows", read_archive(spark, state.archive("roster"), "roster")),
         count_row("site_user_archived", read_archive(spark, state.archive("site_user"), "site_user")),
         count_row("grants_archived", read_archive(spark, state.archive("realm_rl_gr"), "realm_rl_gr")),
     ]
     if finished:
+        all_ids = batches.select("site_id")
+        _, kept_users = split_site_users(db.site_user, all_ids)
+        _, kept_grants = split_memberships(db.realm_rl_gr, realm_batches.select("realm_key"))
+        next_users, paths["site_user"] = _write_once(kept_users, state.next("site_user"))
+        next_grants, paths["realm_rl_gr"] = _write_once(kept_grants, state.next("realm_rl_gr"))
+        _, paths["site"] = _write_once(unpublish_sites(db.site, all_ids), state.next("site"))
         rows += [
             difference_row("site_user_removed", db.site_user, next_users),
             difference_row("grants_removed", db.realm_rl_gr, next_grants),

@@ -48,13 +48,11 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
-        return True
-    except AnalysisException:
-        return False
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose Spark write finished (with a ``_SUCCESS`` marker), by name."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

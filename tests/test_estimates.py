@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -11,8 +12,9 @@ from siteward import jobs
 from siteward.sources.tables import SourceTables
 
 
-def test_realm_member_estimates_are_close(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+def test_realm_member_estimates_are_close(spark, tables):
+    root = data_dir(tables)
     db = SourceTables(spark, root)
     exact = {r.realm_key: r.n for r in db.realm_rl_gr.groupBy("realm_key").agg(F.count_distinct("user_id").alias("n")).collect()}
     est = {r.realm_key: r.members for r in jobs.approx_realm_member_counts(spark, root).collect()}

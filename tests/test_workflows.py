@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from siteward.operators import cleanup, members, reports, rollout
+from siteward.operators.permissions import grant_scope
+from siteward.operators.rollout import cohort_tool_audit
+from siteward.operators.scope import action_log_rows
 from siteward.plans import freeze, offboard
 from siteward.plans import rollout as rollout_plans
 from siteward.plans.triage import triage_memberships
 from siteward.policy import FreezePolicy, ToolSpec
-from siteward.sources.sinks import MissingSnapshot
+from siteward.sources.sinks import MissingSnapshot, append_rows
 from siteward.sources.tables import SourceTables
 
 TS = "2017-01-01 00:00:00"
@@ -296,18 +301,46 @@ def test_revoke_with_an_empty_policy_keeps_every_row(spark):
         assert revoke_grants(grants, nothing, keys).count() == 3
 
 
-def test_rerun_stops_at_an_unfinished_write(spark, small_dir, work_dir):
-    import os
-
+@pytest.mark.parametrize("stopped", ["archive", "log", "next"])
+def test_offboarding_restarts_after_a_stop(spark, small_dir, work_dir, stopped):
+    """Leftovers of an interrupted run, made up for the test, change nothing about the result."""
     db = SourceTables(spark, small_dir)
     ids = project_ids(db)
+    one = counts(offboard.offboard_sites(db, ids, TS, f"{work_dir}/one", batch_size=3))
     state = f"{work_dir}/state"
-    # Made-up leftover of a stopped run: an archive part with files but no commit marker.
-    spark.createDataFrame([("x", "u", 1)], "site_id string, user_id string, permission bigint").write.parquet(
-        f"{state}/archive/site_user/batch=00000")
-    os.remove(f"{state}/archive/site_user/batch=00000/_SUCCESS")
-    with pytest.raises(offboard.UnfinishedWrite):
-        offboard.offboard_sites(db, ids, TS, state)
+    offboard.offboard_sites(db, ids, TS, state, batch_size=3, max_batches=1)
+    if stopped == "log":
+        logged = offboard.logged_ids(spark, f"{state}/action_log", "DELETE_MEMBERS", offboard.parse_run_time(TS))
+        later = ids.join(logged, "site_id", "left_anti").orderBy("site_id").limit(4)
+        append_rows(action_log_rows(later, "DELETE_MEMBERS", offboard.parse_run_time(TS)), f"{state}/action_log")
+    else:
+        folder = "archive/site_user/batches-1-99-x" if stopped == "archive" else "next/site_user/attempt-x"
+        spark.createDataFrame([("x", "u", 1)], "site_id string, user_id string, permission bigint").write.parquet(
+            f"{state}/{folder}")
+        (Path(state) / folder / "_SUCCESS").unlink()
+    assert counts(offboard.offboard_sites(db, ids, TS, state, batch_size=3)) == one
+    assert counts(offboard.offboard_sites(db, ids, TS, state, batch_size=3)) == one
+    assert one["log_rows"] == ids.distinct().count()
+
+
+def test_cohort_audit(spark):
+    tools = spark.createDataFrame(
+        [("t1", "~ann", "sakai.iframe", "Project Site Migration (beta)"), ("t2", "~u2", "sakai.iframe", None),
+         ("t3", "~u2", "sakai.iframe", "Project Site Migration"), ("t4", "~u3", "sakai.iframe", "Project Site Migration"),
+         ("t5", "~ann", "sakai.iframe ", "Project Site Migration")],
+        "tool_id string, site_id string, registration string, title string")
+    users = spark.createDataFrame([("u1", "ann"), ("u2", "bob"), ("u3", "cy")], "user_id string, eid string")
+    cohort = spark.createDataFrame([("ann",), ("bob",), ("bob",), ("nobody",), (None,)], "eid string")
+    rows = cohort_tool_audit(tools, users, cohort, ToolSpec(url="", title="Project Site Migration", registration="sakai.iframe"))
+    assert sorted((r.tool_id, r.eid, r.user_id) for r in rows.collect()) == [("t1", "ann", "u1"), ("t3", "bob", "u2")]
+
+
+def test_grant_scope_has_no_size_limit(spark):
+    keys = [(i,) for i in range(200)]
+    roles, functions = spark.createDataFrame(keys, "role_key bigint"), spark.createDataFrame(keys, "function_key bigint")
+    grants = spark.createDataFrame([(1, 5, 6), (1, 5, 6), (2, 5, 6)], "realm_key bigint, role_key bigint, function_key bigint")
+    scope = grant_scope(spark.createDataFrame([(1,)], "realm_key bigint"), roles, functions, grants)
+    assert scope.count() == 40_000 and scope.filter("granted").count() == 1
 
 
 def test_template_drift_against_typed_and_generic_templates(spark):
