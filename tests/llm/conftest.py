@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 
 @pytest.fixture(scope="session")

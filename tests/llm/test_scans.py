@@ -5,9 +5,9 @@ from __future__ import annotations
 import base64
 import json
 
-import plain_scans as plain
+from llm import plain_scans as plain
 import pytest
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from siteward.llm import decontamination, host_rules, license_search, personal_data, secret_scan
 

@@ -6,8 +6,8 @@ import random
 
 import numpy as np
 import pytest
-from odd_texts import ODD_TEXTS
-from plain_scans import SPACED, lowered
+from llm.odd_texts import ODD_TEXTS
+from llm.plain_scans import SPACED, lowered
 
 from siteward.llm import shingle_join
 from siteward.llm.components import connected_components

@@ -7,8 +7,8 @@ import zlib
 
 import numpy as np
 import pytest
-from conftest import save_documents
-from odd_texts import ODD_TEXTS
+from llm.conftest import save_documents
+from llm.odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
 import corpus_pipeline
