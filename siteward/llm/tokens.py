@@ -12,6 +12,7 @@ import re
 from functools import cache
 from itertools import chain, filterfalse
 
+import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces that a worker remembers, at some 200 bytes each.
@@ -19,6 +20,9 @@ REMEMBERED = 600_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
+# Stands between words that are encoded in one go.  Its id comes from no other character.
+_MARK = "\x01"
+JOINED_WORDS = 500
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -34,20 +38,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in one.ids]) for one in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it; one long text is cheaper than many short ones."""
+        text = "".join([f" {word} {_MARK}" for word in words])
+        if text.count(_MARK) > len(words):  # a word holds the mark itself
+            return self._ids([" " + word for word in words])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        after = (np.flatnonzero(ids == self.mark[-1]) + 1) * 4
+        joined, size = ids.tobytes(), 4 * len(self.mark)
+        return [joined[a : b - size] for a, b in zip([0, *after.tolist()], after.tolist())]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self.known
         # The first piece of a text has no space before it; the others are kept without theirs.
         cut = [text.split(" ") if not _SPACE_BEFORE_SPACE.search(text) else _CUT.split(text) for text in texts]
         first = self._ids([pieces[0] for pieces in cut])
         new = list(filterfalse(known.__contains__, set(chain.from_iterable(cut))))
-        for i in range(0, len(new), 2000):
-            some = new[i : i + 2000]
-            known.update(zip(some, self._ids([" " + piece for piece in some])))
+        for i in range(0, len(new), JOINED_WORDS):
+            some = new[i : i + JOINED_WORDS]
+            known.update(zip(some, self._word_ids(some)))
         out = []
         for start, pieces in zip(first, cut):
             pieces[0] = start
