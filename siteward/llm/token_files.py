@@ -159,12 +159,11 @@ def _widened(ids: bytes) -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            more = np.bincount(_widened(ids.as_py()))
-            if len(more) > len(counts):
-                counts, more = more, counts
-            counts[: len(more)] += more
+    for batch in slices(batches):
+        more = np.bincount(np.concatenate([_widened(ids.as_py()) for ids in batch.column(0)]))
+        if len(more) > len(counts):
+            counts, more = more, counts
+        counts[: len(more)] += more
     used = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used])], ["token_id", "n"])
 

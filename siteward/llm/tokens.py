@@ -10,19 +10,22 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
-from itertools import chain, filterfalse
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces that a worker remembers, at some 200 bytes each.
 REMEMBERED = 600_000
+REMEMBERED_MARKS = 10_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
-# Stands between words that are encoded in one go.  Its id comes from no other character.
-_MARK = "\x01"
-JOINED_WORDS = 500
+
+# Words of Latin letters with punctuation after them.  Tokenizers cut these where letters and marks meet;
+# apostrophes, several line breaks in a row and İ, which is two characters in lower case, follow other rules.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+_SIMPLE = re.compile(rf"[{_LETTERS}]+(?:(?:[{_MARKS}]+\n?|\n)[{_LETTERS}]+)*[{_MARKS}]*\n?")
+_RUNS = re.compile(rf"[{_LETTERS}]+|[^{_LETTERS}]+")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -31,46 +34,71 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+class _ModelLetters(dict):
+    """Characters as the tokenizer hands them to its model, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def of(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.of(chr(code))
+        return self[code]
+
+
+class WordEncoder(dict):
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    As a dictionary, it holds the ids of words with a space before them and finds missing ones itself.
+    """
 
     def __init__(self, definition: str) -> None:
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.mark = self.tokenizer.encode(f" {_MARK}", add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+        self.letters = _ModelLetters(self.tokenizer)
+        self.space = self.letters.of(" a")[:-1]
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.marks: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join([i.to_bytes(4, "little") for i in one.ids]) for one in found]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """The ids of each word with a space before it; one long text is cheaper than many short ones."""
-        text = "".join([f" {word} {_MARK}" for word in words])
-        if text.count(_MARK) > len(words):  # a word holds the mark itself
-            return self._ids([" " + word for word in words])
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        after = (np.flatnonzero(ids == self.mark[-1]) + 1) * 4
-        joined, size = ids.tobytes(), 4 * len(self.mark)
-        return [joined[a : b - size] for a, b in zip([0, *after.tolist()], after.tolist())]
+        return [b"".join([self.id_bytes[i] for i in one.ids]) for one in found]
+
+    def _letter_ids(self, letters: str, before: str = "") -> bytes:
+        found = self.model.tokenize(before + letters.translate(self.letters))
+        return b"".join([self.id_bytes[token.id] for token in found])
+
+    def _mark_ids(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            if len(self.marks) >= REMEMBERED_MARKS:
+                self.marks.clear()
+            self.marks[marks] = self._ids([marks])[0]
+        return self.marks[marks]
+
+    def __missing__(self, word: str) -> bytes:
+        if _SIMPLE.fullmatch(word):
+            first, *others = _RUNS.findall(word)
+            ids = self.get(first) or self._letter_ids(first, self.space)
+            for i, run in enumerate(others):
+                ids += self._letter_ids(run) if i % 2 else self._mark_ids(run)
+        else:
+            ids = self._ids([" " + word])[0]
+        if len(self) < REMEMBERED:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.known
         # The first piece of a text has no space before it; the others are kept without theirs.
         cut = [text.split(" ") if not _SPACE_BEFORE_SPACE.search(text) else _CUT.split(text) for text in texts]
         first = self._ids([pieces[0] for pieces in cut])
-        new = list(filterfalse(known.__contains__, set(chain.from_iterable(cut))))
-        for i in range(0, len(new), JOINED_WORDS):
-            some = new[i : i + JOINED_WORDS]
-            known.update(zip(some, self._word_ids(some)))
-        out = []
-        for start, pieces in zip(first, cut):
-            pieces[0] = start
-            out.append(start + b"".join(map(known.__getitem__, pieces[1:])))
-        if len(known) > REMEMBERED:
-            for piece in new:
-                del known[piece]
-        return out
+        return [start + b"".join(map(self.__getitem__, pieces[1:])) for start, pieces in zip(first, cut)]
 
 
 @cache
