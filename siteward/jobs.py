@@ -193,3 +193,32 @@ def reposition_migration_tool(spark: SparkSession, root: str) -> DataFrame:
     pages = SourceTables(spark, root).site_page
     return rollout_plans.reposition_tool(pages, MIGRATION_TITLE, new_run_dir(spark, "reposition"),
                                          MIGRATION_TOOL.position).counts
+
+
+def site_inventory_with_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The site inventory with mail alias, stored size and mail-message count filled in."""
+    db = SourceTables(spark, root)
+    return reports.site_inventory(db.site, db.site_user, db.site_tool, db.table("site_alias"),
+                                  db.table("site_resource"), db.table("site_message"))
+
+
+def site_mail_alias(spark: SparkSession, root: str) -> DataFrame:
+    return reports.site_mail_alias(SourceTables(spark, root).table("site_alias"))
+
+
+def site_resource_size(spark: SparkSession, root: str) -> DataFrame:
+    return reports.site_resource_size(SourceTables(spark, root).table("site_resource"))
+
+
+def site_message_count(spark: SparkSession, root: str) -> DataFrame:
+    return reports.site_message_count(SourceTables(spark, root).table("site_message"))
+
+
+def deletion_requests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.deletion_requests(SourceTables(spark, root).table("site_delete_choice"))
+
+
+def deletion_request_review(spark: SparkSession, root: str) -> DataFrame:
+    """Sites flagged for deletion, with what to check before offboarding them."""
+    db = SourceTables(spark, root)
+    return reports.deletion_request_review(db.table("site_delete_choice"), db.site, db.site_user)

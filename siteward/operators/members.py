@@ -207,3 +207,19 @@ def offboard_preview_by_site(sites: DataFrame, realms: DataFrame, memberships: D
             F.coalesce("roster", F.lit(0)).cast("bigint").alias("roster"),
         )
     )
+
+
+def offboard_preview_whole_segment(sites: DataFrame, realms: DataFrame, memberships: DataFrame,
+                                   ids: DataFrame) -> DataFrame:
+    """Per listed site: the grants in its prefix realms, and in those where its id is a whole path segment.
+
+    Grants are counted per realm before they are joined, so a hot realm crosses the shuffle as partial counts.
+    """
+    present = existing_ids(sites, ids)
+    per_realm = memberships.groupBy("realm_key").agg(F.count(F.lit(1)).alias("n"))
+    out = present
+    for name, whole in (("grants", False), ("grants_whole", True)):
+        pairs = match_realms(realms, present, "prefix", whole_segment=whole).select("site_id", "realm_key")
+        counted = pairs.join(per_realm, "realm_key").groupBy("site_id").agg(F.sum("n").alias(name))
+        out = out.join(counted, "site_id", "left")
+    return out.select("site_id", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("grants", "grants_whole")))

@@ -55,12 +55,12 @@ def classify_probes(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def sites_to_repair(classified: DataFrame) -> DataFrame:
-    """Distinct sites whose listing failed on an unknown user, in binary order."""
+    """Distinct sites whose listing failed on an unknown user, in binary order; probes that name no site give none."""
     return (
-        classified.filter(F.col("outcome") == UNKNOWN_USER)
+        classified.filter((F.col("outcome") == UNKNOWN_USER) & (F.col("site_id") != ""))
         .select("site_id")
         .distinct()
-        .orderBy(F.asc_nulls_last("site_id"))
+        .orderBy("site_id")
     )
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siteward.functions.realm_match import clean_ids, match_realms, matched_realm_keys
 from siteward.operators.permissions import (
@@ -120,6 +121,26 @@ def restore_from_snapshot(db, snapshot: DataFrame, ids: DataFrame, policy: Freez
     )
 
 
+def compare_snapshots(db, snapshots: dict[str, DataFrame], ids: DataFrame, policy: FreezePolicy = FreezePolicy(),
+                      mode: str = "segment") -> DataFrame:
+    """``(snapshot, site_id, grants)``: the grants each named snapshot could bring back to each listed id.
+
+    A grant in a realm that matches several ids counts for each; ids without any have 0.
+    """
+    listed = clean_ids(ids)
+    pairs = match_realms(db.realm, listed, mode).select("site_id", "realm_key")
+    out = None
+    for name, snapshot in snapshots.items():
+        lost = restore_from_snapshot(db, snapshot, listed, policy, mode)
+        per_realm = lost.groupBy("realm_key").agg(F.count(F.lit(1)).alias("n"))
+        per_site = pairs.join(per_realm, "realm_key").groupBy("site_id").agg(F.sum("n").alias("n"))
+        rows = listed.join(per_site, "site_id", "left").select(
+            F.lit(name).alias("snapshot"), "site_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("grants")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def thaw_sites(db, snapshot_path: str | None, ids: DataFrame, ts: datetime | str, out_root: str,
                policy: FreezePolicy = FreezePolicy(), mode: str = "segment",
                log_path: str | None = None) -> WorkflowResult:

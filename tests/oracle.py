@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import decimal
+from pathlib import Path
 
 import duckdb
 
-from siteward.sources.schemas import SOURCE_TABLES
-
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    for path in sorted(Path(root).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, [tuple(_norm(v) for v in r) for r in res.fetchall()]
