@@ -15,7 +15,8 @@ import corpus_pipeline
 from siteward.llm import preference_format, quality_classifier, sequence_packing, token_files, tokens
 
 LONG = " ".join(f"word{i}" for i in range(3000))
-SPACED = ["e.g.\nthis a.\n\nb it's c_d.\n", "İx yİ. groß, ÉTÉ.", "a  b", " x", "x ", "\n y \t z  ", "a \x1c b", "<|endoftext|> <|endoftext|>", "don't 's  's", LONG]
+SPACED = ["e.g.\nthis a.\n\nb it's c_d.\n", "İx yİ. groß, ÉTÉ.",
+          "a  b", " x", "x ", "\n y \t z  ", "a \x1c b", "<|endoftext|> <|endoftext|>", "don't 's  's", LONG]
 
 
 def expected_ids(name: str, end: int, texts: list) -> list[list[int]]:
