@@ -17,6 +17,10 @@ from siteward.llm import decontamination, quality_classifier, secret_scan, seque
 from siteward.llm.common import read_documents, settled
 from siteward.llm.tokens import tokenizer_text
 
+# Texts are near copies if their runs of so many words are similar to so many percent.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -28,7 +32,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and all texts without words."""
-    groups = shingle_join.similar_documents(docs)
+    groups = shingle_join.similar_documents(docs, percent=COPY_PERCENT, words_each=COPY_WORDS)
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
     return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
 
