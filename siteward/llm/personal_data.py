@@ -3,16 +3,20 @@
 Pattern findings are e-mail addresses, IPv4 addresses, payment card numbers that pass the Luhn
 check, and international phone numbers.
 
-Removing an address doesn't help if a rare word beside it identifies the same person.  The second
-step therefore estimates from the whole corpus how much each word near a finding reveals it.  For a
-protected value e and a word t, the pointwise mutual information log(p(e, t) / (p(e) p(t))) is
-compared with the information content -log p(e) of the value itself.  A ratio of 1 means that the
-word always points to that value.  Words at or above ``remove_at`` are to be removed, and words at
-or above ``generalise_at`` to be replaced by their class.  An estimate needs ``min_contexts``
-different surroundings of the pair; copies of one passage count as a single one.
+Removing an address doesn't help if a rare word in the same text identifies the same person.  The
+second step therefore estimates from the whole corpus how much each word reveals a value that it
+shares a text with.  For a protected value e and a word t, the pointwise mutual information
+log(p(e, t) / (p(e) p(t))) is compared with the information content -log p(e) of the value itself.
+A ratio of 1 means that the word always points to that value.  Words at or above ``remove_at`` are to
+be removed, and words at or above ``generalise_at`` to be replaced by their class, wherever they stand
+in any text.
+
+Values, words and pairs are all counted in distinct texts, so copies of a text change nothing.  Few
+texts are weak evidence: p(e | t) is estimated as if ``PRIOR_TEXTS`` more texts had the word, with the
+value as frequent in them as everywhere.
 
 Everything runs as DataFrame expressions.  Spans are in code points, with the end exclusive.  NULL
-and empty texts have none.  Rows that share a ``doc_id`` share the spans of the second step.
+and empty texts have none.
 """
 
 from __future__ import annotations
@@ -23,10 +27,13 @@ from pyspark.sql import functions as F
 from siteward.llm.common import read_documents, settled
 
 KINDS = ("email", "ip", "card", "phone")
-CONTEXT_CHARS = 80
-MIN_CONTEXTS = 3
+PRIOR_TEXTS = 0.5
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
+# Tables of up to so many small rows are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+# Words and gaps of a text whose places are added up at a time.
+_PART = 64
 
 _PATTERNS = {
     # A run is tried from its start, or from where the last address ended; a later start can't succeed.
@@ -46,10 +53,13 @@ _VALID = {
 }
 _SPAN = "struct<kind:string,start:bigint,end:bigint,value:string>"
 _NONE = f"CAST(array() AS array<{_SPAN}>)"
-_WORD_GAPS = r"[^\p{L}\p{N}]+"
+# Marks belong to words, since a capital letter can become a small one and a mark.
+_LETTER = r"[\p{L}\p{N}\p{M}]"
+_WORD_GAPS = r"[^\p{L}\p{N}\p{M}]+"
+_WORD = "struct<start:bigint,end:bigint,value:string>"
 
 
-def _places(text: str, pattern: str, item: str, keep: str, fields: str, at: str = "0L") -> str:
+def _places(text: str, pattern: str, item: str, keep: str, fields: str) -> str:
     """SQL for the matches of ``pattern`` in ``text`` that pass ``keep``, as ``item`` structs with ``fields``.
 
     The places follow from the lengths of the matches and of the text between them.
@@ -57,7 +67,7 @@ def _places(text: str, pattern: str, item: str, keep: str, fields: str, at: str
     return f"""aggregate(
         zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}', -1),
             (m, gap) -> named_struct('m', m, 'gap', gap)),
-        named_struct('at', {at}, 'found', CAST(array() AS array<{item}>)),
+        named_struct('at', 0L, 'found', CAST(array() AS array<{item}>)),
         (acc, x) -> named_struct(
             'at', acc.at + length(x.gap) + coalesce(length(x.m), 0),
             'found', IF(x.m IS NOT NULL AND ({keep}), concat(acc.found, array(named_struct({fields},
@@ -72,88 +82,129 @@ def _spans(kind: str) -> Column:
     return F.expr(f"CASE WHEN body rlike r'{_HINTS[kind]}' THEN {found} ELSE {_NONE} END")
 
 
-def pattern_findings(documents: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone): the spans of each kind, in text order."""
-    body = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
-    return body.select("doc_id", *(_spans(kind).alias(kind) for kind in KINDS))
+def _joinable(frame: DataFrame) -> DataFrame:
+    """A stored table of small rows, to be broadcast if it is short enough."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
 
 
-def _surroundings(documents: DataFrame) -> DataFrame:
-    """One row for each word near a finding: which value it stands by, and where."""
-    body = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
-    found = body.select("doc_id", "body", F.concat(*(_spans(kind) for kind in KINDS)).alias("found"))
-    near = found.select("doc_id", "body", F.explode("found").alias("f")).select(
-        "doc_id",
-        F.xxhash64(F.col("f.kind"), F.lower("f.value")).alias("entity"),
-        F.expr(f"""array(
-            named_struct('from', greatest(0, f.start - {CONTEXT_CHARS}), 'side',
-                substring(body, CAST(greatest(0, f.start - {CONTEXT_CHARS}) AS INT) + 1,
-                          CAST(least({CONTEXT_CHARS}, f.start) AS INT))),
-            named_struct('from', f.end, 'side', substring(body, CAST(f.end AS INT) + 1, {CONTEXT_CHARS})))""").alias("sides"),
+def _scanned(documents: DataFrame) -> DataFrame:
+    """Every document with a key of its own, its findings, and its text with spaces in their place (``rest``)."""
+    body = documents.select("doc_id", "text", F.coalesce("text", F.lit("")).alias("body"))
+    found = body.select("doc_id", "text", "body", *(_spans(kind).alias(kind) for kind in KINDS))
+    spans = f"array_sort(concat({', '.join(KINDS)}), (a, b) -> CAST(a.start - b.start AS INT))"
+    blanked = f"""aggregate({spans}, named_struct('at', 0L, 'out', ''),
+        (acc, s) -> IF(s.end <= acc.at, acc, named_struct('at', s.end, 'out', concat(acc.out,
+            substring(body, CAST(acc.at AS INT) + 1, CAST(greatest(0L, s.start - acc.at) AS INT)),
+            repeat(' ', CAST(s.end - greatest(s.start, acc.at) AS INT))))),
+        acc -> concat(acc.out, substring(body, CAST(acc.at AS INT) + 1)))"""
+    n_found = " + ".join(f"size({kind})" for kind in KINDS)
+    return settled(
+        found.select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), *KINDS,
+            F.expr(f"CASE WHEN {n_found} = 0 THEN text ELSE {blanked} END").alias("rest"),
+        ),
+        "scanned-texts",
     )
-    words = F.expr(_places("s.side", r"[\p{L}\p{N}]+", _SPAN, "true", "'kind', 'word'", "CAST(s.from AS BIGINT)"))
-    return (
-        near.withColumn("context", F.xxhash64(F.col("sides.side")))
-        .select("doc_id", "entity", "context", F.explode("sides").alias("s"))
-        .select("doc_id", "entity", "context", F.explode(words).alias("w"))
-        .select("doc_id", "entity", "context", F.lower("w.value").alias("term"), "w.start", "w.end")
+
+
+def _distinct_texts(scanned: DataFrame) -> DataFrame:
+    """One row of each text."""
+    repeated = settled(
+        scanned.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first")).where("n > 1")
+        .select(F.col("text_key").alias("_key"), "first"),
+        "repeated-texts",
     )
+    joined = scanned.where("rest IS NOT NULL").join(_joinable(repeated), F.col("text_key") == F.col("_key"), "left")
+    return joined.where("first IS NULL OR row = first").drop("_key", "first")
+
 
+def _value_groups(texts: DataFrame) -> DataFrame:
+    """(row, groups): the protected values of each text, with how many texts have them (``of_value``).
 
-def revealing_terms(documents: DataFrame, surroundings: DataFrame, min_contexts: int = MIN_CONTEXTS,
-                    generalise_at: float = GENERALISE_AT) -> DataFrame:
-    """(entity, term, disclosure) for the words whose ratio reaches ``generalise_at``."""
-    contexts = surroundings.select("entity", "context").distinct().groupBy("entity").agg(
-        F.count(F.lit(1)).alias("of_entity")
+    Values that stand in exactly the same texts are equally revealed by any word and form one group.
+    """
+    found = F.expr(f"array_distinct(transform(concat({', '.join(KINDS)}), s -> xxhash64(s.kind, lower(s.value))))")
+    values = settled(texts.select("row", F.explode(found).alias("value")), "values-of-texts")
+    same = values.groupBy("value").agg(
+        F.count(F.lit(1)).alias("of_value"), F.expr("bit_xor(xxhash64(row))").alias("rows_a"),
+        F.expr("bit_xor(xxhash64(row, 1))").alias("rows_b"),
     )
-    pairs = (
-        surroundings.select("entity", "term", "context").distinct()
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= min_contexts)
-        .join(contexts, "entity")
+    same = settled(same.select("value", "of_value", F.xxhash64("of_value", "rows_a", "rows_b").alias("id")), "value-groups")
+    return settled(
+        values.join(_joinable(same), "value").groupBy("row").agg(F.collect_set(F.struct("id", "of_value")).alias("groups")),
+        "groups-of-texts",
     )
-    pairs = settled(pairs, "terms-by-entity")
-    words = documents.select(F.explode(F.array_distinct(F.split(F.lower("text"), _WORD_GAPS, -1))).alias("term"))
-    uses = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(
-        F.count(F.lit(1)).alias("of_term")
+
+
+def revealing_terms(scanned: DataFrame, generalise_at: float = GENERALISE_AT) -> DataFrame:
+    """(term, disclosure) for the words whose ratio to some value reaches ``generalise_at``."""
+    texts = _distinct_texts(scanned)
+    words = F.explode(F.array_distinct(F.split(F.lower("rest"), _WORD_GAPS, -1))).alias("term")
+    uses = texts.select(words).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    together = (
+        texts.select("row", "rest").join(_joinable(_value_groups(texts)), "row").select("groups", words)
+        .select("term", F.explode("groups").alias("g")).where("term != ''")
+        .groupBy("term", "g").agg(F.count(F.lit(1)).alias("together"))
     )
-    n = max(2, documents.count())
-    shared = F.log(F.col("together") * F.lit(float(n)) / (F.col("of_entity") * F.greatest("of_term", "together")))
-    content = F.log(F.lit(float(n)) / F.least("of_entity", F.lit(n - 1)))
+    n = float(max(2, texts.count()))
+    of_value = F.least("g.of_value", F.lit(n - 1))
+    likely = (F.col("together") + PRIOR_TEXTS * of_value / n) / (F.col("of_term") + PRIOR_TEXTS)
     return (
-        pairs.join(uses, "term")
-        .select("entity", "term", (shared / content).alias("disclosure"))
+        together.join(uses, "term")
+        .select("term", (1 + F.log(likely) / F.log(n / of_value)).alias("disclosure"))
+        .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         .where(F.col("disclosure") >= generalise_at)
     )
 
 
-def term_findings(documents: DataFrame, min_contexts: int = MIN_CONTEXTS, generalise_at: float = GENERALISE_AT,
-                  remove_at: float = REMOVE_AT) -> DataFrame:
-    """(doc_id, terms): spans of revealing words near the values they reveal, as ``generalise`` or ``remove``."""
-    near = settled(_surroundings(documents), "words-near-findings")
-    revealing = revealing_terms(documents, near, min_contexts, generalise_at)
-    kind = F.when(F.max("disclosure") >= remove_at, "remove").otherwise("generalise")
+def _words(texts: DataFrame) -> DataFrame:
+    """(row, start, end, value): every word of each text with its place.
+
+    Places are added up in parts, so that the work grows with the length of a text and not with its square.
+    """
+    cut = f"transform(sequence(0, (size(tokens) - 1) DIV {_PART}), i -> slice(tokens, i * {_PART} + 1, {_PART}))"
+    parts = """aggregate(parts, named_struct('at', 0L, 'all', CAST(array() AS array<struct<at:bigint,tokens:array<string>>>)),
+        (acc, p) -> named_struct('at', acc.at + length(array_join(p, '')),
+            'all', concat(acc.all, array(named_struct('at', acc.at, 'tokens', p)))), acc -> acc.all)"""
+    words = f"""aggregate(p.tokens, named_struct('at', p.at, 'all', CAST(array() AS array<{_WORD}>)),
+        (acc, w) -> named_struct('at', acc.at + length(w), 'all', IF(w rlike r'^{_LETTER}', concat(acc.all,
+            array(named_struct('start', acc.at, 'end', acc.at + length(w), 'value', w))), acc.all)), acc -> acc.all)"""
+    return (
+        texts.where("rest != ''")
+        .select("row", F.expr(f"regexp_extract_all(rest, r'{_LETTER}+|{_WORD_GAPS}', 0)").alias("tokens"))
+        .select("row", F.expr(cut).alias("parts"))
+        .select("row", F.explode(F.expr(parts)).alias("p"))
+        .select("row", F.explode(F.expr(words)).alias("w"))
+        .select("row", "w.*")
+    )
+
+
+def _term_spans(scanned: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
+    """(row, terms): spans of the revealing words in every text, as ``generalise`` or ``remove``."""
+    revealing = settled(revealing_terms(scanned, generalise_at), "revealing-terms")
+    kind = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
     return (
-        near.join(revealing, ["entity", "term"])
-        .groupBy("doc_id", "start", "end", "term").agg(kind.alias("kind"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "term"))).alias("terms"))
-        .select("doc_id", F.expr(f"CAST(transform(terms, t -> named_struct('kind', t.kind, 'start', t.start, "
-                                 f"'end', t.end, 'value', t.term)) AS array<{_SPAN}>)").alias("terms"))
+        _words(scanned).withColumn("term", F.lower("value")).join(_joinable(revealing), "term")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", kind.alias("kind"), "term"))).alias("terms"))
+        .select("row", F.expr(f"CAST(transform(terms, t -> named_struct('kind', t.kind, 'start', t.start, "
+                              f"'end', t.end, 'value', t.term)) AS array<{_SPAN}>)").alias("terms"))
     )
 
 
+def term_findings(documents: DataFrame, generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
+    """(doc_id, terms): spans of revealing words for the documents that have some."""
+    scanned = _scanned(documents)
+    return scanned.select("row", "doc_id").join(_term_spans(scanned, generalise_at, remove_at), "row").drop("row")
+
+
 def sanitised(documents: DataFrame, **limits) -> DataFrame:
     """(doc_id, text) with findings replaced by their kind, and revealing words generalised or removed.
 
     A generalised word becomes ``<number>``, ``<name>`` if it starts with a capital, or ``<word>``.
     """
-    terms = term_findings(documents, **limits).withColumnRenamed("doc_id", "_id")
+    scanned = _scanned(documents)
     spans = "array_sort(concat({}, coalesce(terms, {})), (a, b) -> CAST(a.start - b.start AS INT))"
-    body = documents.select("doc_id", "text", F.coalesce("text", F.lit("")).alias("body"))
-    found = body.select("doc_id", "text", "body", *(_spans(kind).alias(kind) for kind in KINDS)).join(
-        terms, F.col("doc_id").eqNullSafe(F.col("_id")), "left"
-    )
+    found = scanned.withColumnRenamed("rest", "body").join(_term_spans(scanned, **limits), "row", "left")
     cut = "substring(body, CAST({0} AS INT) + 1, CAST({1} - {0} AS INT))"
     word = cut.format("s.start", "s.end")
     rebuilt = f"""aggregate(all_spans, named_struct('at', 0L, 'out', ''),
@@ -165,15 +216,14 @@ def sanitised(documents: DataFrame, **limits) -> DataFrame:
                 ELSE concat('<', s.kind, '>') END))),
         acc -> concat(acc.out, substring(body, CAST(acc.at AS INT) + 1)))"""
     return found.withColumn("all_spans", F.expr(spans.format(", ".join(KINDS), _NONE))).select(
-        "doc_id", F.expr(f"CASE WHEN text IS NULL OR size(all_spans) = 0 THEN text ELSE {rebuilt} END").alias("text")
+        "doc_id", F.expr(f"CASE WHEN body IS NULL OR size(all_spans) = 0 THEN body ELSE {rebuilt} END").alias("text")
     )
 
 
 def personal_data_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Counts, spans and a digest of the pattern findings for every document."""
-    documents = read_documents(spark, root)
-    terms = term_findings(documents).withColumnRenamed("doc_id", "_id")
-    found = pattern_findings(documents).join(terms, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    scanned = _scanned(read_documents(spark, root))
+    found = scanned.drop("rest").join(_term_spans(scanned), "row", "left")
     listed = "concat_ws(',', transform(concat({}), s -> concat_ws(':', s.kind, s.start, s.end)))"
     base = ", ".join(KINDS)
     return found.select(

@@ -82,6 +82,20 @@ def test_revealing_terms(spark):
     assert clean[100] == rows[6][1]
 
 
+def marked_words(spark, texts: list[str]) -> dict[int, set[str]]:
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return {r.doc_id: {t.value for t in r.terms} for r in personal_data.term_findings(documents).collect()}
+
+
+def test_revealing_terms_of_rare_values(spark):
+    # Made-up people: one address stands in a single text, the other in two.
+    plain = [f"they wrote to many from town about item {i % 7} {i}" for i in range(100)]
+    texts = ["they wrote to jo@example.org from Zanzibar", "they wrote to al@example.org about Quito",
+             "many wrote to al@example.org from Quito"]
+    found = marked_words(spark, texts + plain)
+    assert found == {0: {"zanzibar"}, 1: {"quito"}, 2: {"quito"}}
+
+
 def test_license_names(spark, odd_tables):
     got = by_id(license_search.licenses_per_document(spark, odd_tables))
     for i, text in enumerate(ODD_TEXTS):
