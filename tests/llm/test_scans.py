@@ -92,8 +92,10 @@ def test_revealing_terms_of_rare_values(spark):
     plain = [f"they wrote to many from town about item {i % 7} {i}" for i in range(100)]
     texts = ["they wrote to jo@example.org from Zanzibar", "they wrote to al@example.org about Quito",
              "many wrote to al@example.org from Quito"]
-    found = marked_words(spark, texts + plain)
-    assert found == {0: {"zanzibar"}, 1: {"quito"}, 2: {"quito"}}
+    # Far from the address, and in a text without it.
+    far = ["they wrote to em@example.org " + "about many from town " * 20 + "Oslo", "many wrote about Oslo"]
+    found = marked_words(spark, texts + far + plain)
+    assert found == {0: {"zanzibar"}, 1: {"quito"}, 2: {"quito"}, 3: {"oslo"}, 4: {"oslo"}}
 
 
 def test_license_names(spark, odd_tables):
