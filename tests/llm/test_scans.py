@@ -96,6 +96,10 @@ def test_revealing_terms_of_rare_values(spark):
     far = ["they wrote to em@example.org " + "about many from town " * 20 + "Oslo", "many wrote about Oslo"]
     found = marked_words(spark, texts + far + plain)
     assert found == {0: {"zanzibar"}, 1: {"quito"}, 2: {"quito"}, 3: {"oslo"}, 4: {"oslo"}}
+    # Copies of a text don't change what its words reveal.
+    copied = marked_words(spark, texts + far + plain + texts * 13)
+    assert {i: copied.get(i) for i in range(5)} == found
+    assert len(copied) == 5 + 13 * len(texts)
 
 
 def test_license_names(spark, odd_tables):
