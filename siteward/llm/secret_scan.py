@@ -6,9 +6,10 @@ Two groups of findings come from each text:
   hexadecimal strings;
 * confirmed ones: strings that look like encoded keys or signed tokens are decoded, and are
   reported only if the decoded bytes have the structure they claim.  ``key`` is a private or
-  public key whose nested lengths fit exactly (DER, in base64 over one or more lines or in
-  hexadecimal, or the OpenSSH container); ``signed`` is a token of three base64url parts whose
-  header is a JSON object naming an algorithm and whose payload is a JSON object.
+  public key whose nested lengths fit exactly (DER, in base64 or in hexadecimal, or the OpenSSH
+  container).  Base64 may go over several lines, also indented or with escaped line breaks.
+  ``signed`` is a token of three base64url parts whose header is a JSON object naming an algorithm
+  and whose payload is a JSON object.
 
 Spans are in code points, with the end exclusive.  NULL and empty texts have none.
 """
@@ -19,6 +20,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +41,16 @@ _ASSIGNED_LENGTH = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
+# Keys may start after an escaped line break, as in JSON files, where a letter stands before them.
+_KEY_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))"
 # A DER sequence starts with byte 0x30 and then its length: "MC" to "MI" in base64, "30" in hexadecimal.
-_DER_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])M[C-I][A-Za-z0-9+/]{38,}={0,2}(?:\r?\n[A-Za-z0-9+/]+={0,2})*")
+_DER_BASE64 = re.compile(_KEY_START + r"M[C-I](?:(?:\\+(?=/))?[A-Za-z0-9+/]){6}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
-_OPENSSH = re.compile(r"(?<![A-Za-z0-9+/])b3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/]+={0,2}(?:\r?\n[A-Za-z0-9+/]+={0,2})*")
+_OPENSSH = re.compile(_KEY_START + r"b3BlbnNzaC1rZXktdjEA")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# Between the lines of a key: white space, plain or escaped.  JSON may escape a slash as well.
+_LINE_GAP = re.compile(r"(?:\s|\\+[nrt])+|\\+(?=/)")
+_LEAST_KEY_BYTES = 30
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 # "{" and the character after it, in base64url.
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
@@ -80,6 +88,12 @@ def _der_size(data: bytes) -> int:
     return 2 + n + int.from_bytes(data[2 : 2 + n]) if 1 <= n <= 4 else 0
 
 
+def _der_start_size(data: bytes) -> int:
+    """``_der_size`` of a sequence that starts with a number or a sequence, as all keys do, or 0."""
+    first = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
+    return _der_size(data) if data[first : first + 1] in (b"\x02", b"\x30") else 0
+
+
 def is_der_key(data: bytes) -> bool:
     """Whether ``data`` is one key: RSA, EC or PKCS#8 private, or a public key with its algorithm."""
     top = _der_items(data)
@@ -97,18 +111,24 @@ def is_der_key(data: bytes) -> bool:
     return bool(inner) and inner[0][0] == _OBJECT_ID
 
 
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key at the start of ``data``, or the bytes needed to read on if it has fewer."""
+    at, fields, last = len(_OPENSSH_MAGIC), 0, 6
+    while fields < last:
+        if at + 4 > len(data):
+            return at + 4
+        length = int.from_bytes(data[at : at + 4])
+        if fields == 3:  # the number of public keys stands before them; one private part follows
+            at, last = at + 4, 5 + length
+        else:
+            at += 4 + length
+        fields += 1
+    return at
+
+
 def is_openssh_key(data: bytes) -> bool:
     """Whether the length-prefixed fields of an OpenSSH private key fill ``data``."""
-    if not data.startswith(_OPENSSH_MAGIC):
-        return False
-    at, fields = len(_OPENSSH_MAGIC), 0
-    while at + 4 <= len(data):
-        if fields == 3:  # the number of keys stands between the options and the keys
-            at, fields = at + 4, fields + 1
-            continue
-        at += 4 + int.from_bytes(data[at : at + 4])
-        fields += 1
-    return at == len(data) and fields >= 6
+    return data.startswith(_OPENSSH_MAGIC) and _openssh_size(data) == len(data)
 
 
 def _base64(text: str) -> bytes:
@@ -119,15 +139,37 @@ def _base64(text: str) -> bytes:
         return b""
 
 
-def _end_of(text: str, start: int, characters: int) -> int:
-    """Where ``characters`` of base64 that start at ``start`` end, line breaks not counted."""
-    at = start
-    while characters:
-        characters -= text[at] not in "\r\n"
-        at += 1
-    while at < len(text) and text[at] == "=":
-        at += 1
-    return at
+def _read_base64(text: str, start: int, size: int) -> tuple[bytes, int]:
+    """Up to ``size`` bytes of base64 over one or more lines from ``start``, and where they end."""
+    lines, left, at, end = [], -(-size * 4 // 3), start, start
+    while left and (line := _LINE.match(text, at, min(len(text), at + left))):
+        lines.append(line[0])
+        left -= len(line[0])
+        at = end = line.end()
+        if left and (gap := _LINE_GAP.match(text, at)):
+            at = gap.end()
+    while end < len(text) and text[end] == "=":
+        end += 1
+    return _base64("".join(lines))[:size], end
+
+
+def _base64_keys(text: str, starts: re.Pattern, size_of: Callable[[bytes], int],
+                 is_key: Callable[[bytes], bool]) -> Iterator[tuple[int, int, str]]:
+    """The confirmed keys at ``starts``.  Each is read as far as its own lengths tell, and the search goes on behind it."""
+    at = 0
+    while m := starts.search(text, at):
+        at = m.start() + 2
+        data, _ = _read_base64(text, m.start(), len(_OPENSSH_MAGIC))
+        size = size_of(data)
+        while len(data) < size <= len(text) - m.start():
+            # Reading at least twice as much each time keeps a key of many short fields cheap.
+            more, _ = _read_base64(text, m.start(), max(size, 2 * len(data)))
+            if len(more) < size:
+                break
+            data, size = more, size_of(more)
+        if _LEAST_KEY_BYTES <= size <= len(data) and is_key(data[:size]):
+            _, at = _read_base64(text, m.start(), size)
+            yield m.start(), at, "key"
 
 
 def _is_signed(candidate: str) -> bool:
@@ -142,20 +184,13 @@ def _is_signed(candidate: str) -> bool:
 
 
 def _confirmed(text: str) -> list[tuple[int, int, str]]:
-    found = []
-    for m in _DER_BASE64.finditer(text):
-        data = _base64(re.sub(r"[\r\n]", "", m[0]))
-        size = _der_size(data)
-        if 0 < size <= len(data) and is_der_key(data[:size]):
-            found.append((m.start(), _end_of(text, m.start(), -(-size * 4 // 3)), "key"))
+    found = [*_base64_keys(text, _DER_BASE64, _der_start_size, is_der_key),
+             *_base64_keys(text, _OPENSSH, _openssh_size, is_openssh_key)]
     for m in _DER_HEX.finditer(text):
         data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
         size = _der_size(data)
         if 0 < size <= len(data) and is_der_key(data[:size]):
             found.append((m.start(), m.start() + 2 * size, "key"))
-    for m in _OPENSSH.finditer(text):
-        if is_openssh_key(_base64(re.sub(r"[\r\n]", "", m[0]))):
-            found.append((m.start(), m.end(), "key"))
     found += [(m.start(), m.end(), "signed") for m in _SIGNED.finditer(text) if _is_signed(m[0])]
     return found
 

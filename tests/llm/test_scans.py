@@ -54,6 +54,26 @@ def test_confirmed_secrets():
     assert secret_scan.secret_spans(coded[:-8]) == []
 
 
+def test_keys_in_lists_and_files():
+    # Keys made up for the test, with random-looking but meaningless contents.
+    def openssh(fill: bytes) -> bytes:
+        fields = [b"none", b"none", b"", None, fill * 50, fill * 91]
+        return b"openssh-key-v1\0" + b"".join((1).to_bytes(4) if f is None else len(f).to_bytes(4) + f for f in fields)
+
+    def rsa(fill: int) -> bytes:
+        return der(0x30, der(2, b"\0"), *(der(2, bytes([fill + i]) * 40) for i in range(8)))
+
+    for keys in ([rsa(7), rsa(20), rsa(33)], [openssh(b"p"), openssh(b"q"), openssh(b"r")]):
+        coded = [base64.b64encode(k).decode() for k in keys]
+        for gap in ("\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            wrapped = [gap.join(c[i : i + 64] for i in range(0, len(c), 64)) for c in coded]
+            text = "keys:" + gap + gap.join(wrapped) + gap + "end"
+            found = [text[a:b] for a, b, kind in secret_scan.secret_spans(text) if kind == "key"]
+            assert found == wrapped, gap
+        broken = coded[0][:-80]
+        assert [s[2] for s in secret_scan.secret_spans(f"{broken}\n{coded[1]}")] == ["key"]
+
+
 def test_redaction(spark, odd_documents):
     got = {r.doc_id: r.out for r in odd_documents.select("doc_id", secret_scan.redact_secrets("text").alias("out")).collect()}
     assert got[0] is None and got[1] == "" and got[3] == "one"
