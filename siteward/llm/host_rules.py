@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from siteward.llm.common import map_slices, read_documents, settled, text_bytes
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
 WINDOW_WORDS = 8
 # Names of the rules and when a document fails them.  The first two reject a document by themselves.
 RULES = {
@@ -30,7 +30,7 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
     "word_length": "n_words > 0 AND (word_chars < 2 * n_words OR word_chars > 15 * n_words)",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
 }
 DOCUMENT_RULES = ("too_short", "repetitive")
 MAX_HOST_RATE = 0.6
@@ -64,8 +64,8 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges) > 0).sum())
 
 
-def measure_text(text: bytes) -> tuple[int, int, int, int, int]:
-    """The values of ``MEASURES`` for a text in UTF-8."""
+def measure_text(text: bytes) -> tuple[int, int, int, int, int, int]:
+    """The values of ``MEASURES`` for a text in UTF-8; only lines with a word count."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
@@ -74,6 +74,7 @@ def measure_text(text: bytes) -> tuple[int, int, int, int, int]:
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
     )
 
 
@@ -131,5 +132,5 @@ def judge_documents(documents: DataFrame, host: str = "source", max_host_rate: f
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict for every document."""
     return judge_documents(read_documents(spark, root)).select(
-        "doc_id", *MEASURES, "base_failed", "kept", "host_failed"
+        "doc_id", *(m for m in MEASURES if m != "n_lines"), "base_failed", "kept", "host_failed"
     )

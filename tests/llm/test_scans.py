@@ -162,6 +162,18 @@ def test_hosts(spark):
     assert {i for i, row in verdicts.items() if not row.kept} == set(range(200))
 
 
+def test_hosts_with_repeated_lines(spark):
+    def page(i: int) -> str:
+        menu = ["start page of the site", "terms of use and privacy"] * 6
+        return "\n".join(f"{line}\nunique {i} {n}" for n, line in enumerate(menu))
+
+    rows = [(i, page(i), "menus") for i in range(50)]
+    rows += [(100 + i, "\n".join(f"line {i} {n} of the text" for n in range(12)), f"plain{i % 5}") for i in range(100)]
+    verdicts = by_id(host_rules.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+    assert not any(row.base_failed for row in verdicts.values())
+    assert {i for i, row in verdicts.items() if row.host_failed} == set(range(50))
+
+
 def test_contamination(spark, odd_tables):
     items = [tuple(r) for r in spark.read.parquet(f"{odd_tables}/benchmark.parquet").select("item_id", "text").collect()]
     want = plain.contaminated(dict(enumerate(ODD_TEXTS)), items)
