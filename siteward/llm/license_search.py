@@ -81,6 +81,20 @@ def _searcher() -> tuple[ahocorasick.Automaton, list]:
     return automaton, notices
 
 
+def _matches(fuzzy: regex.Pattern, least: int, text: str, start: int, end: int) -> list[regex.Match]:
+    """All matches between two places: the best one, and then those before and after it.
+
+    ``least`` is the length of the shortest possible match.
+    """
+    found, parts = [], [(start, end)]
+    while parts:
+        start, end = parts.pop()
+        if end - start >= least and (m := fuzzy.search(text, start, end)):
+            found.append(m)
+            parts += [(start, m.start()), (m.end(), end)]
+    return found
+
+
 def fuzzy_notices(spaced: str) -> list[tuple[int, int, str, int]]:
     """(start, end, label, errors) of every notice in a text of plain words with single spaces."""
     automaton, notices = _searcher()
@@ -97,9 +111,9 @@ def fuzzy_notices(spaced: str) -> list[tuple[int, int, str, int]]:
                 around.append([start, end])
     found = []
     for n, around in windows.items():
-        label, _, _, fuzzy = notices[n]
+        label, size, errors, fuzzy = notices[n]
         for start, end in around:
-            for m in fuzzy.finditer(spaced, start, end):
+            for m in _matches(fuzzy, size - errors, spaced, start, end):
                 found.append((m.start(), m.end(), label, sum(m.fuzzy_counts)))
     return sorted(found)
 

@@ -142,6 +142,11 @@ def test_notices_with_errors(notice, label):
     assert license_search.fuzzy_notices(f" {notice[::-1]} ") == []
 
 
+def test_notice_before_a_better_match():
+    found = license_search.fuzzy_notices(" all rihts reserved all rights reserved all rigts reserved ")
+    assert [(start, errors) for start, _, _, errors in found] == [(1, 1), (20, 0), (40, 1)]
+
+
 def test_document_measures(spark, odd_tables):
     got = by_id(host_rules.judged_documents(spark, odd_tables))
     for i, text in enumerate(ODD_TEXTS):
