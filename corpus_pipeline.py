@@ -5,7 +5,7 @@ predecessor kept, and the folder of the other tables.  All but the last return d
 columns they came with.  ``run`` applies them to the ``documents`` table and stores every stage's
 result in the shared work folder, so a lost executor never repeats an earlier stage.
 
-Documents without a ``doc_id`` pass the quality stage but are left out when near copies are joined.
+Rows are told apart by a key of their own, so a missing or repeated ``doc_id`` neither drops nor keeps a row.
 """
 
 from __future__ import annotations
@@ -30,18 +30,30 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return scored.where(F.col("_quality_score") >= quality_classifier.ACCEPT_AT).select(*docs.columns)
 
 
+def _with_row_keys(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a stored ``_row`` for each row, which stays the same however often it is read."""
+    return settled(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and all texts without words."""
-    groups = shingle_join.similar_documents(docs, percent=COPY_PERCENT, words_each=COPY_WORDS)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept_id"), "left_semi")
+    """Keep the row with the smallest id of each group of near copies, and all texts without words."""
+    keyed = _with_row_keys(docs, "rows-to-group")
+    groups = shingle_join.similar_documents(_by_row(keyed), percent=COPY_PERCENT, words_each=COPY_WORDS)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of a benchmark item."""
-    hits = decontamination.contamination(docs, read_documents(spark, sf_dir, "benchmark"))
-    hits = hits.select(F.col("doc_id").alias("_hit_id"))
-    return docs.join(hits, F.col("doc_id").eqNullSafe(F.col("_hit_id")), "left_anti")
+    """Drop the rows that repeat a passage of a benchmark item."""
+    keyed = _with_row_keys(docs, "rows-to-compare")
+    hits = decontamination.contamination(_by_row(keyed), read_documents(spark, sf_dir, "benchmark"))
+    return keyed.join(hits.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
