@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteward.operators import cleanup, members, permissions, quality, reports, rollout, scope, triage
+from siteward.operators import cleanup, logins, members, permissions, quality, reports, rollout, scope, triage
 from siteward.plans import cleanup as cleanup_plans
 from siteward.plans import rollout as rollout_plans
 from siteward.plans import triage as triage_plans
@@ -157,8 +157,10 @@ def purge_unknown_users(spark: SparkSession, root: str) -> DataFrame:
 def write_triage_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the tab-separated triage report and repair lists; return the report read back."""
     db = SourceTables(spark, root)
-    classified = triage.classify_probes(db.probe_response, keep=("response",))
-    return triage_plans.write_triage_report(classified, new_run_dir(spark, "triage-report"))
+    out = new_run_dir(spark, "triage-report")
+    # Stored once, so that the report and both lists don't parse the responses again.
+    classified = write_new(triage.classify_probes(db.probe_response, keep=("response",)), f"{out}/classified")
+    return triage_plans.write_triage_report(classified, out)
 
 
 def triage_memberships(spark: SparkSession, root: str) -> DataFrame:
@@ -222,3 +224,14 @@ def deletion_request_review(spark: SparkSession, root: str) -> DataFrame:
     """Sites flagged for deletion, with what to check before offboarding them."""
     db = SourceTables(spark, root)
     return reports.deletion_request_review(db.table("site_delete_choice"), db.site, db.site_user)
+
+
+def inventory_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sites, members and storage by type, creation year and published state, with subtotals."""
+    db = SourceTables(spark, root)
+    return reports.inventory_totals(db.site, db.site_user, db.table("site_resource"))
+
+
+def suggest_login_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Known logins that the unknown ones found by the triage are probably misspellings of."""
+    return logins.suggest_corrections(users_to_repair(spark, root), SourceTables(spark, root).user_id_map)

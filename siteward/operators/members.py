@@ -87,9 +87,12 @@ def split_site_users(site_users: DataFrame, ids: DataFrame) -> tuple[DataFrame,
     )
 
 
-def offboard_realm_keys(realms: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keys of the realms an offboarding clears: ``/site/<id>`` and all below it; once for each id that matches."""
-    return match_realms(realms, ids, "prefix").select("realm_key")
+def offboard_realm_keys(realms: DataFrame, ids: DataFrame, whole_segment: bool = False) -> DataFrame:
+    """Keys of the realms an offboarding clears: ``/site/<id>`` and all that begin so; once for each id that matches.
+
+    With ``whole_segment``, a slash or the end must follow the id.
+    """
+    return match_realms(realms, ids, "prefix", whole_segment).select("realm_key")
 
 
 def split_memberships(memberships: DataFrame, realm_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,9 +133,11 @@ def restore_site_users(live: DataFrame, archive: DataFrame, ids: DataFrame) -> D
     return restore_rows(archived, live, SITE_USER_COLUMNS)
 
 
-def restore_realm_members(live: DataFrame, archive: DataFrame, realms: DataFrame, ids: DataFrame) -> DataFrame:
+def restore_realm_members(live: DataFrame, archive: DataFrame, realms: DataFrame, ids: DataFrame,
+                          whole_segment: bool = False) -> DataFrame:
     """Archived grants in the listed sites' realms (and sub-realms) that are missing from the live table."""
-    archived = archive.select(*MEMBERSHIP_COLUMNS).join(offboard_realm_keys(realms, ids), "realm_key", "left_semi")
+    keys = offboard_realm_keys(realms, ids, whole_segment)
+    archived = archive.select(*MEMBERSHIP_COLUMNS).join(keys, "realm_key", "left_semi")
     return restore_rows(archived, live, MEMBERSHIP_COLUMNS)
 
 

@@ -20,6 +20,7 @@ from siteward.functions.probe_text import (
     probe_status,
     unknown_login,
 )
+from siteward.operators.as_of import latest_event
 
 
 def parse_probe_responses(responses: DataFrame) -> DataFrame:
@@ -141,3 +142,39 @@ def latest_probe_per_site(classified: DataFrame) -> DataFrame:
         F.col("_m.status").alias("status"),
         F.col("_m.outcome").alias("outcome"),
     )
+
+
+def failure_periods(classified: DataFrame) -> DataFrame:
+    """Per site, each longest run of failed probes without an ok one between them.
+
+    ``classified`` must carry ``captured_at``.  Probes are ordered by it, then by probe_id; those that name no site are
+    left out.  Failures belong together if they follow the same ok probe, and the next ok probe ends their period:
+    ``recovered_at`` is NULL until there is one.
+    """
+    order = ["captured_at", "probe_id"]
+    probes = classified.where(F.col("site_id") != "").select("site_id", *order, "outcome")
+    passed = probes.where(F.col("outcome") == OK).select("site_id", *order)
+    failed = probes.where(F.col("outcome") != OK).select("site_id", *order)
+    periods = latest_event(failed, passed, "site_id", *order).groupBy("site_id", "event").agg(
+        F.min(F.struct(*order)).alias("first"), F.max("captured_at").alias("last_failed_at"), F.count(F.lit(1)).alias("failures")
+    )
+    # The ok probe that ends a period is the one whose own predecessor began it.
+    ends = latest_event(passed, passed, "site_id", *order, equal=False).select(
+        F.col("site_id").alias("_site"), F.col("event").alias("_event"), F.col("captured_at").alias("recovered_at")
+    )
+    same = (F.col("site_id") == F.col("_site")) & F.col("event").eqNullSafe(F.col("_event"))
+    return periods.join(ends, same, "left").select(
+        "site_id", F.col("first.probe_id").alias("first_probe_id"), F.col("first.captured_at").alias("started_at"),
+        "last_failed_at", "failures", "recovered_at",
+    )
+
+
+def explain_failures(failures: DataFrame, classified: DataFrame) -> DataFrame:
+    """For each (site_id, started_at) of ``failures``, what the site's latest probe up to then had shown.
+
+    ``classified`` must carry ``captured_at``.  Without such a probe, its columns are NULL.
+    """
+    probes = classified.select("site_id", F.col("captured_at").alias("started_at"), "probe_id", "outcome", "login")
+    found = latest_event(failures.select("site_id", "started_at"), probes, "site_id", "started_at", "probe_id")
+    return found.select("site_id", "started_at", "event.probe_id", F.col("event.started_at").alias("captured_at"),
+                        "event.outcome", "event.login")

@@ -10,7 +10,8 @@ A freeze, in order:
 5. writes the next permission table -- every row whose triple is not staged -- to a new
    location.
 
-Inputs are never changed, so a run stopped at any point is repeated into a new folder.
+Inputs are never changed, so a run stopped at any point is repeated into a new folder.  Instead of a folder,
+the output can be a store in an instance's catalog namespace (``CatalogTables.store``).
 A thaw re-inserts the in-scope snapshot grants that the live table lacks, so thawing twice
 inserts nothing the second time.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from siteward.functions.realm_match import clean_ids, match_realms, matched_realm_keys
 from siteward.operators.permissions import (
+    KEYS,
     freeze_selection,
     grant_set_diff,
     policy_keys,
@@ -36,26 +38,26 @@ from siteward.plans.common import WorkflowResult, count_row, stack_counts
 from siteward.policy import PERMISSION_TABLE, READ_ONLY_RESTORE, READ_ONLY_UPDATE, FreezePolicy
 from siteward.session import parse_run_time
 from siteward.sources.schemas import REALM_RL_FN
-from siteward.sources.sinks import append_rows, read_snapshot, write_new, write_snapshot
+from siteward.sources.stores import TableStore, store_at
 
+FREEZE_TABLES = ("realm", "realm_role", "realm_function", "realm_rl_fn")
 
-def _freeze(db, ids: DataFrame, ts: datetime | str, out_root: str, policy: FreezePolicy, mode: str,
+
+def _freeze(db, ids: DataFrame, ts: datetime | str, store: TableStore, policy: FreezePolicy, mode: str,
             snapshot_mode: str, log_path: str | None, whole_segment: bool,
             extra_counts: list | None = None) -> WorkflowResult:
-    """Steps 2-5 for an id set already fixed by step 1 (written under ``out_root/targets``)."""
-    out = out_root.rstrip("/")
+    """Steps 2-5 for an id set already fixed by step 1 (stored as ``targets``)."""
     when = parse_run_time(ts)
-    log_path = log_path or f"{out}/action_log"
+    log_path = log_path or store.log_place("action_log")
     grants = db.realm_rl_fn
 
     logged = action_log_rows(ids, READ_ONLY_UPDATE, when)
-    append_rows(logged, log_path)
-    snapshot_path, snapshot = write_snapshot(grants, out, PERMISSION_TABLE, when, snapshot_mode)
+    store.append(logged, log_path)
+    snapshot_path, snapshot = store.snapshot(grants, PERMISSION_TABLE, when, snapshot_mode)
     selection = freeze_selection(grants, db.realm, db.realm_role, db.realm_function, ids, policy, mode, whole_segment)
-    staged = write_new(selection, f"{out}/staged_selection")
+    staged = store.create(selection, "staged_selection")
     keys = policy_keys(role_keys(db.realm_role, policy.roles), function_keys(db.realm_function, policy.functions))
-    next_path = f"{out}/{PERMISSION_TABLE}_next"
-    after = write_new(revoke_grants(grants, staged, keys), next_path)
+    after = store.create(revoke_grants(grants, staged, keys), f"{PERMISSION_TABLE}_next")
 
     rows = list(extra_counts or []) + [
         count_row("log_rows", logged),
@@ -67,13 +69,13 @@ def _freeze(db, ids: DataFrame, ts: datetime | str, out_root: str, policy: Freez
     ]
     counts = stack_counts(rows)
     paths = {
-        "targets": f"{out}/targets", "action_log": log_path, "snapshot": snapshot_path,
-        "staged": f"{out}/staged_selection", PERMISSION_TABLE: next_path,
+        "targets": store.place("targets"), "action_log": log_path, "snapshot": snapshot_path,
+        "staged": store.place("staged_selection"), PERMISSION_TABLE: store.place(f"{PERMISSION_TABLE}_next"),
     }
     return WorkflowResult(counts, paths)
 
 
-def freeze_by_type(db, exempt: DataFrame | None, ts: datetime | str, out_root: str,
+def freeze_by_type(db, exempt: DataFrame | None, ts: datetime | str, out_root: str | TableStore,
                    policy: FreezePolicy = FreezePolicy(), log_path: str | None = None,
                    whole_segment: bool = False) -> WorkflowResult:
     """Batch freeze of every non-exempt site of the policy's types.
@@ -84,13 +86,14 @@ def freeze_by_type(db, exempt: DataFrame | None, ts: datetime | str, out_root: s
     segments instead.  Counts: targets, log_rows, snapshot_rows, staged, removed_rows,
     before, after.
     """
-    out = out_root.rstrip("/")
-    targets = write_new(freeze_targets(db.site, policy.site_types, exempt), f"{out}/targets")
-    return _freeze(db, targets, ts, out, policy, "contains", "batch", log_path, whole_segment,
+    db.check("site", *FREEZE_TABLES)
+    store = store_at(db.spark, out_root)
+    targets = store.create(freeze_targets(db.site, policy.site_types, exempt), "targets")
+    return _freeze(db, targets, ts, store, policy, "contains", "batch", log_path, whole_segment,
                    extra_counts=[count_row("targets", targets)])
 
 
-def freeze_by_list(db, ids: DataFrame, ts: datetime | str, out_root: str,
+def freeze_by_list(db, ids: DataFrame, ts: datetime | str, out_root: str | TableStore,
                    policy: FreezePolicy = FreezePolicy(), log_path: str | None = None,
                    whole_segment: bool = False) -> WorkflowResult:
     """List-mode freeze of explicitly listed ids (no exemptions).
@@ -99,21 +102,22 @@ def freeze_by_list(db, ids: DataFrame, ts: datetime | str, out_root: str,
     The selection is a union over ids, so processing the list in chunks gives the same
     result as one pass.  Counts: log_rows, snapshot_rows, staged, removed_rows, before, after.
     """
-    out = out_root.rstrip("/")
-    listed = write_new(clean_ids(ids), f"{out}/targets")
-    return _freeze(db, listed, ts, out, policy, "segment", "list", log_path, whole_segment)
+    db.check(*FREEZE_TABLES)
+    store = store_at(db.spark, out_root)
+    listed = store.create(clean_ids(ids), "targets")
+    return _freeze(db, listed, ts, store, policy, "segment", "list", log_path, whole_segment)
 
 
 def thaw_preview(db, snapshot: DataFrame, ids: DataFrame, policy: FreezePolicy = FreezePolicy(),
-                 mode: str = "segment") -> DataFrame:
+                 mode: str = "segment", whole_segment: bool = False) -> DataFrame:
     """Distinct snapshot triples a thaw of ``ids`` would bring back (the restore dry-run list)."""
-    return freeze_selection(snapshot, db.realm, db.realm_role, db.realm_function, ids, policy, mode)
+    return freeze_selection(snapshot, db.realm, db.realm_role, db.realm_function, ids, policy, mode, whole_segment)
 
 
 def restore_from_snapshot(db, snapshot: DataFrame, ids: DataFrame, policy: FreezePolicy = FreezePolicy(),
-                          mode: str = "segment") -> DataFrame:
+                          mode: str = "segment", whole_segment: bool = False) -> DataFrame:
     """Rows a thaw inserts: the preview's triples that the live table lacks."""
-    realm_keys = matched_realm_keys(match_realms(db.realm, ids, mode))
+    realm_keys = matched_realm_keys(match_realms(db.realm, ids, mode, whole_segment))
     return restore_grants(
         db.realm_rl_fn, snapshot,
         role_keys(db.realm_role, policy.roles), function_keys(db.realm_function, policy.functions),
@@ -141,33 +145,40 @@ def compare_snapshots(db, snapshots: dict[str, DataFrame], ids: DataFrame, polic
     return out
 
 
-def thaw_sites(db, snapshot_path: str | None, ids: DataFrame, ts: datetime | str, out_root: str,
+def thaw_sites(db, snapshot_path: str | None, ids: DataFrame, ts: datetime | str, out_root: str | TableStore,
                policy: FreezePolicy = FreezePolicy(), mode: str = "segment",
-               log_path: str | None = None) -> WorkflowResult:
+               log_path: str | None = None, whole_segment: bool = False) -> WorkflowResult:
     """Restore listed sites' policy grants from a named snapshot, log it, report counts.
 
-    A missing snapshot name or path raises before anything is written.  Counts: restored,
-    log_rows, before (live rows), after (before + restored).
+    ``whole_segment=True`` restores only realms where a listed id fills a whole path segment, so sites whose
+    ids merely begin alike stay frozen.  A missing snapshot name or path raises before anything is written.
+
+    Counts: restored, log_rows, before (live rows), after (before + restored); under ``whole_segment`` also
+    left_frozen, the grants that the default rule would have restored too.
     """
-    spark = db.site.sparkSession
-    snapshot = read_snapshot(spark, snapshot_path, REALM_RL_FN)
-    out = out_root.rstrip("/")
+    store = store_at(db.spark, out_root)
+    snapshot = store.read_snapshot(snapshot_path, REALM_RL_FN)
     when = parse_run_time(ts)
-    log_path = log_path or f"{out}/action_log"
+    log_path = log_path or store.log_place("action_log")
     live = db.realm_rl_fn
 
-    restored = write_new(restore_from_snapshot(db, snapshot, ids, policy, mode), f"{out}/restored")
+    restored = store.create(restore_from_snapshot(db, snapshot, ids, policy, mode, whole_segment), "restored")
     logged = action_log_rows(ids, READ_ONLY_RESTORE, when)
-    append_rows(logged, log_path)
-    next_path = f"{out}/{PERMISSION_TABLE}_next"
-    after = write_new(live.select("realm_key", "role_key", "function_key").unionByName(restored), next_path)
-    counts = stack_counts([
+    store.append(logged, log_path)
+    after = store.create(live.select(*KEYS).unionByName(restored), f"{PERMISSION_TABLE}_next")
+    rows = [
         count_row("restored", restored),
         count_row("log_rows", logged),
         count_row("before", live),
         count_row("after", after),
-    ])
-    return WorkflowResult(counts, {"restored": f"{out}/restored", "action_log": log_path, PERMISSION_TABLE: next_path})
+    ]
+    if whole_segment:
+        thawed = db.replace(realm_rl_fn=after)
+        rows.append(count_row("left_frozen", restore_from_snapshot(thawed, snapshot, ids, policy, mode)))
+    return WorkflowResult(stack_counts(rows), {
+        "restored": store.place("restored"), "action_log": log_path,
+        PERMISSION_TABLE: store.place(f"{PERMISSION_TABLE}_next"),
+    })
 
 
 def freeze_thaw_roundtrip(db, exempt: DataFrame | None, ts: datetime | str, out_root: str,
@@ -185,3 +196,14 @@ def freeze_thaw_roundtrip(db, exempt: DataFrame | None, ts: datetime | str, out_
                         targets, ts, f"{out}/thaw", policy, mode="contains")
     final = spark.read.parquet(thawed.paths[PERMISSION_TABLE])
     return grant_set_diff(db.realm_rl_fn, final)
+
+
+def freeze_outcome(db, frozen: WorkflowResult | None = None) -> DataFrame:
+    """``(before, snapshot_rows, removed_rows, after)`` of an instance's permission table, frozen or left alone."""
+    before = db.realm_rl_fn
+    after = before if frozen is None else db.read(frozen.paths[PERMISSION_TABLE])
+    snapshot = before.limit(0) if frozen is None else db.read(frozen.paths["snapshot"])
+    tables = {"before": before, "snapshot_rows": snapshot, "after": after}
+    counts = stack_counts([count_row(name, df) for name, df in tables.items()])
+    one = counts.agg(*(F.sum(F.when(F.col("output") == name, F.col("n"))).alias(name) for name in tables))
+    return one.select("before", "snapshot_rows", (F.col("before") - F.col("after")).alias("removed_rows"), "after")

@@ -35,12 +35,14 @@ from siteward.operators.members import (
     SITE_USER_COLUMNS,
     breaks_archive_rules,
     member_roster,
+    offboard_preview_by_site,
     restore_realm_members,
     restore_site_users,
     roster_archive_rows,
     split_memberships,
     split_site_users,
     unpublish_sites,
+    verification_report,
 )
 from siteward.operators.scope import action_log_rows
 from siteward.plans.common import WorkflowResult, count_row, difference_row, stack_counts
@@ -121,9 +123,9 @@ def assign_batches(ids: DataFrame, batch_size: int | None) -> DataFrame:
     )
 
 
-def assign_realm_batches(realms: DataFrame, batches: DataFrame) -> DataFrame:
+def assign_realm_batches(realms: DataFrame, batches: DataFrame, whole_segment: bool = False) -> DataFrame:
     """``(realm_key, batch)``: each realm of the prefix rule, owned by the first batch matching it."""
-    pairs = match_realms(realms, batches.select("site_id"), "prefix").select("site_id", "realm_key")
+    pairs = match_realms(realms, batches.select("site_id"), "prefix", whole_segment).select("site_id", "realm_key")
     return pairs.join(batches, "site_id").groupBy("realm_key").agg(F.min("batch").alias("batch"))
 
 
@@ -171,7 +173,7 @@ def _offboard_batches(db, state: OffboardState, batches: DataFrame, realm_batche
 
 
 def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batch_size: int | None = None,
-                   max_batches: int | None = None) -> WorkflowResult:
+                   max_batches: int | None = None, whole_segment: bool = False) -> WorkflowResult:
     """Log, archive and remove listed sites' members and membership grants, then unpublish them.
 
     ``ids`` is any DataFrame with a ``site_id`` column (a table or :func:`read_id_list`).
@@ -180,6 +182,10 @@ def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batc
     known users and roles only) is archived for people to read; sub-realm and unmapped
     members have no roster row but are archived and removed.
 
+    The prefix rule has no end boundary: ``s1`` also clears ``/site/s10``.  ``whole_segment=True`` asks for a slash or the
+    end after the id, as the whole-segment preview counts.  A resumed job keeps the rule that it began with, and an
+    undo must be given the same one.
+
     With ``batch_size`` the ids are numbered in site_id order in batches of that size;
     ``max_batches`` stops after that many batches.  A later call with the same state folder
     and run time resumes, also after a call that was interrupted.  Counts: log_rows, roster_rows,
@@ -192,7 +198,7 @@ def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batc
     state = OffboardState(state_root.rstrip("/"))
 
     batches, _ = _write_once(assign_batches(ids, batch_size), state.batches)
-    realm_batches, _ = _write_once(assign_realm_batches(db.realm, batches), state.realm_batches)
+    realm_batches, _ = _write_once(assign_realm_batches(db.realm, batches, whole_segment), state.realm_batches)
 
     pending = batches.join(logged_ids(spark, state.log, DELETE_MEMBERS, when), "site_id", "left_anti").agg(
         F.min("batch").alias("first"), F.max("batch").alias("last")
@@ -226,12 +232,13 @@ def offboard_sites(db, ids: DataFrame, ts: datetime | str, state_root: str, batc
 
 
 def undo_offboarding(db, archive_root: str, ids: DataFrame, ts: datetime | str, out_root: str,
-                     log_path: str | None = None) -> WorkflowResult:
+                     log_path: str | None = None, whole_segment: bool = False) -> WorkflowResult:
     """Log and restore the archived members and grants of listed sites.
 
     ``db`` holds the live tables (after offboarding); ``archive_root`` is the offboarding's
     state folder.  Only rows missing from the live tables are inserted, compared on all
     columns with NULL equal to NULL, so a second undo restores nothing and only logs again.
+    ``whole_segment`` is the rule that the offboarding used.
     Sites stay unpublished and the archives are left as they are.  Counts: log_rows,
     site_user_restored, grants_restored, sites_republished (always 0).
     """
@@ -245,7 +252,7 @@ def undo_offboarding(db, archive_root: str, ids: DataFrame, ts: datetime | str,
     grant_archive = read_archive(spark, archives.archive("realm_rl_gr"), "realm_rl_gr")
     restored_users = write_new(restore_site_users(db.site_user, user_archive, ids), f"{out}/restored_site_user")
     restored_grants = write_new(
-        restore_realm_members(db.realm_rl_gr, grant_archive, db.realm, ids), f"{out}/restored_realm_rl_gr"
+        restore_realm_members(db.realm_rl_gr, grant_archive, db.realm, ids, whole_segment), f"{out}/restored_realm_rl_gr"
     )
     logged = action_log_rows(ids, UNDELETE_MEMBERS, when)
     append_rows(logged, log_path)
@@ -260,3 +267,36 @@ def undo_offboarding(db, archive_root: str, ids: DataFrame, ts: datetime | str,
     return WorkflowResult(counts, {
         "action_log": log_path, "site_user": f"{out}/next/site_user", "realm_rl_gr": f"{out}/next/realm_rl_gr",
     })
+
+
+class NotRetired(RuntimeError):
+    """Members, grants or a published flag were left after sites were retired."""
+
+
+def retired_sites(sites: DataFrame, requests: DataFrame, migrations: DataFrame) -> DataFrame:
+    """``(site_id, migration_id)``: existing sites flagged for deletion whose latest migration completed.
+
+    ``migrations`` has the columns site_id, migrated_at, migration_id and completed, a row for each attempt.
+    """
+    latest = migrations.groupBy("site_id").agg(F.max(F.struct("migrated_at", "migration_id", "completed")).alias("last"))
+    flagged = sites.select("site_id").join(requests.select("site_id"), "site_id", "left_semi")
+    return flagged.join(latest.where("last.completed"), "site_id").select("site_id", "last.migration_id")
+
+
+def retire_migrated_sites(db, requests: DataFrame, migrations: DataFrame, ts: datetime | str,
+                          out_root: str) -> WorkflowResult:
+    """Offboard every flagged site whose latest migration completed, and check that nothing is left.
+
+    ``counts`` has a row for each retired site: migration_id and what it had before: site_users, grants in realms
+    that begin with its path, and roster rows.  A second run lists the same sites with 0 everywhere.
+    """
+    out = out_root.rstrip("/")
+    retired = write_new(retired_sites(db.site, requests, migrations), f"{out}/retired")
+    preview = offboard_preview_by_site(db.site, db.realm, db.realm_rl_gr, db.realm_role, db.user_id_map, db.site_user, retired)
+    report = write_new(retired.join(preview, "site_id"), f"{out}/report")
+    done = offboard_sites(db, retired, ts, f"{out}/offboard")
+    after = db.with_paths(**{name: done.paths[name] for name in ("site_user", "realm_rl_gr", "site")})
+    left = verification_report(after.site_user, after.realm_rl_gr, after.site, after.realm, retired, include_subrealms=True)
+    if not left.isEmpty():
+        raise NotRetired(f"retired sites still have members, grants or a published flag; see {out}/offboard")
+    return WorkflowResult(report, done.paths)

@@ -12,6 +12,7 @@ Parquet filter pushdown, and keys are what joins and filters run on.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,13 +96,21 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name, empty_as_null=self.empty_as_null)
 
+    def read(self, place: str) -> DataFrame:
+        """A table that a workflow wrote, by the place that its result names."""
+        return self.spark.read.parquet(place)
+
+    def check(self, *names: str) -> None:
+        """Find and check the named tables now, so that a missing one stops a workflow before it writes."""
+        for name in names:
+            getattr(self, name)
+
     def replace(self, **tables: DataFrame) -> "SourceTables":
         """A copy in which the named tables are replaced, e.g. by a workflow's next state."""
         unknown = set(tables) - set(SOURCE_TABLES)
         if unknown:
             raise KeyError(f"unknown tables {sorted(unknown)}")
-        other = SourceTables(self.spark, self.root, self.empty_as_null)
-        other.__dict__.update({k: v for k, v in self.__dict__.items() if k in SOURCE_TABLES})
+        other = copy(self)
         other.__dict__.update(tables)
         return other
 
@@ -109,7 +118,7 @@ class SourceTables:
         """A copy in which the named tables are read from other locations, such as a workflow's
         next states, each checked against its declared schema."""
         tables = {
-            name: conform(self.spark.read.parquet(path), SOURCE_TABLES[name], name, self.empty_as_null)
+            name: conform(self.read(path), SOURCE_TABLES[name], name, self.empty_as_null)
             for name, path in paths.items()
         }
         return self.replace(**tables)

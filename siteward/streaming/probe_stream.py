@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siteward.functions.probe_text import UNKNOWN_USER
-from siteward.operators.triage import classify_probes
+from siteward.operators.triage import classify_probes, failure_periods
 from siteward.sources.schemas import PROBE_RESPONSE
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,6 +91,14 @@ def read_classified(spark: SparkSession, paths: ProbeStreamPaths) -> DataFrame:
     return spark.read.parquet(paths.output("classified")).select("probe_id", "site_id", "status", "outcome", "login")
 
 
+def read_failure_periods(spark: SparkSession, paths: ProbeStreamPaths) -> DataFrame:
+    """Periods in which sites kept failing, over all captures that have arrived.
+
+    They follow from the classification each time they are read, so a late capture corrects earlier periods.
+    """
+    return failure_periods(spark.read.parquet(paths.output("classified")))
+
+
 def read_repair_lists(spark: SparkSession, paths: ProbeStreamPaths) -> tuple[DataFrame, DataFrame]:
     """Current sites and logins to repair, sorted."""
     sites = spark.read.parquet(paths.output("sites_to_repair")).orderBy(F.asc_nulls_last("site_id"))
