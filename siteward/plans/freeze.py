@@ -3,8 +3,8 @@
 A freeze, in order:
 
 1. fixes the target set (written once, so every later step sees the same sites);
-2. appends one action-log row per target, before anything changes;
-3. writes a dated snapshot of the whole permission table, refusing to overwrite one;
+2. writes a dated snapshot of the whole permission table, refusing to overwrite one;
+3. appends one action-log row per target, before anything changes;
 4. stages the selected grants (each triple once) and re-reads them, so the delete works
    on a fixed set;
 5. writes the next permission table -- every row whose triple is not staged -- to a new
@@ -51,9 +51,9 @@ def _freeze(db, ids: DataFrame, ts: datetime | str, store: TableStore, policy: F
     log_path = log_path or store.log_place("action_log")
     grants = db.realm_rl_fn
 
+    snapshot_path, snapshot = store.snapshot(grants, PERMISSION_TABLE, when, snapshot_mode)
     logged = action_log_rows(ids, READ_ONLY_UPDATE, when)
     store.append(logged, log_path)
-    snapshot_path, snapshot = store.snapshot(grants, PERMISSION_TABLE, when, snapshot_mode)
     selection = freeze_selection(grants, db.realm, db.realm_role, db.realm_function, ids, policy, mode, whole_segment)
     staged = store.create(selection, "staged_selection")
     keys = policy_keys(role_keys(db.realm_role, policy.roles), function_keys(db.realm_function, policy.functions))

@@ -13,9 +13,11 @@ from siteward.operators.rollout import cohort_tool_audit
 from siteward.operators.scope import action_log_rows
 from siteward.plans import freeze, offboard
 from siteward.plans import rollout as rollout_plans
-from siteward.plans.triage import triage_memberships
+from siteward.plans.offboard import retire_migrated_sites
+from siteward.plans.triage import triage_memberships, undo_purge
 from siteward.policy import FreezePolicy, ToolSpec
-from siteward.sources.sinks import MissingSnapshot, append_rows
+from siteward.session import parse_run_time
+from siteward.sources.sinks import MissingSnapshot, append_rows, write_snapshot
 from siteward.sources.tables import SourceTables
 
 TS = "2017-01-01 00:00:00"
@@ -357,3 +359,65 @@ def test_template_drift_against_typed_and_generic_templates(spark):
         "realm_key bigint, role_key bigint, function_key bigint")
     rows = sorted(tuple(r) for r in template_drift(sites, realms, grants, ("project", "course")).collect())
     assert rows == [("a", 10, 2, 1, "missing"), ("a", 10, 3, 3, "extra")]
+
+
+def alike_sites(spark):
+    """Two sites whose ids begin alike, with a group realm, their members and a grant of a write permission each."""
+    rows = {
+        "site": ([("s1", "A", "project", 1, None, None), ("s10", "B", "project", 1, None, None)],
+                 "site_id string, title string, type string, published int, createdon timestamp_ntz, modifiedon timestamp_ntz"),
+        "realm": ([(1, "/site/s1"), (2, "/site/s1/group/g"), (3, "/site/s10")], "realm_key bigint, realm_id string"),
+        "realm_role": ([(1, "maintain")], "role_key bigint, role_name string"),
+        "realm_function": ([(1, "site.upd")], "function_key bigint, function_name string"),
+        "realm_rl_fn": ([(k, 1, 1) for k in (1, 2, 3)], "realm_key bigint, role_key bigint, function_key bigint"),
+        "realm_rl_gr": ([(k, "u", 1, "1", None) for k in (1, 2, 3, 3)],
+                        "realm_key bigint, user_id string, role_key bigint, active string, provided string"),
+        "site_user": ([("s1", "u", 1), ("s10", "u", 1)], "site_id string, user_id string, permission bigint"),
+        "user_id_map": ([("u", "login")], "user_id string, eid string"),
+    }
+    ids = spark.createDataFrame([("s1",)], "site_id string")
+    return SourceTables(spark, "").replace(**{k: spark.createDataFrame(*v) for k, v in rows.items()}), ids
+
+
+@pytest.mark.parametrize("whole, touched", [(False, {1, 2, 3}), (True, {1, 2})])
+def test_offboarding_and_thaw_keep_to_their_rule(spark, work_dir, whole, touched):
+    db, ids = alike_sites(spark)
+    done = offboard.offboard_sites(db, ids, TS, f"{work_dir}/off", whole_segment=whole)
+    after = db.with_paths(**{t: done.paths[t] for t in ("site_user", "realm_rl_gr", "site")})
+    assert {r.realm_key for r in after.realm_rl_gr.collect()} == {1, 2, 3} - touched
+    undone = offboard.undo_offboarding(after, done.paths["state"], ids, TS, f"{work_dir}/undo", whole_segment=whole)
+    assert counts(undone)["grants_restored"] == len(touched)
+    assert {r.realm_key for r in spark.read.parquet(undone.paths["realm_rl_gr"]).collect()} == {1, 2, 3}
+
+    frozen = freeze.freeze_by_list(db, ids, TS, f"{work_dir}/freeze")
+    frozen_db = db.with_paths(realm_rl_fn=frozen.paths["realm_rl_fn"])
+    assert frozen_db.realm_rl_fn.isEmpty()
+    thawed = freeze.thaw_sites(frozen_db, frozen.paths["snapshot"], ids, TS, f"{work_dir}/thaw", whole_segment=whole)
+    assert {r.realm_key for r in spark.read.parquet(thawed.paths["realm_rl_fn"]).collect()} == touched
+    assert counts(thawed).get("left_frozen") == (1 if whole else None)
+
+
+def test_retiring_twice_and_undoing_a_purge_twice(spark, work_dir):
+    db, ids = alike_sites(spark)
+    requests = ids.unionAll(ids)
+    attempts = [("s1", TS, 1, False), ("s1", TS, 2, True), ("s10", TS, 3, True), ("gone", TS, 4, True)]
+    migrations = spark.createDataFrame(attempts, "site_id string, migrated_at string, migration_id bigint, completed boolean")
+    first = retire_migrated_sites(db, requests, migrations, TS, f"{work_dir}/r1")
+    assert [tuple(r) for r in first.counts.collect()] == [("s1", 2, 1, 4, 1)]
+    after = db.with_paths(**{t: first.paths[t] for t in ("site_user", "realm_rl_gr", "site")})
+    assert [tuple(r) for r in retire_migrated_sites(after, requests, migrations, TS, f"{work_dir}/r2").counts.collect()] == [("s1", 2, 0, 0, 0)]
+
+    path, _ = write_snapshot(db.realm_rl_gr, work_dir, "realm_rl_gr", parse_run_time(TS), "batch")
+    purged = db.replace(realm_rl_gr=db.realm_rl_gr.limit(0))
+    assert undo_purge(purged, path, ids, f"{work_dir}/u1").count() == 3
+    back = db.with_paths(realm_rl_gr=f"{work_dir}/u1/next/realm_rl_gr")
+    assert undo_purge(back, path, ids, f"{work_dir}/u2").isEmpty()
+    with pytest.raises(MissingSnapshot):
+        undo_purge(purged, None, ids, f"{work_dir}/u3")
+
+
+def test_largest_holders_keep_ties_together(spark):
+    sizes = [("a", 50), ("b", 20), ("c", 20), ("d", 9), ("e", 1), ("f", 0), ("g", None)]
+    got = reports.largest_holders(spark.createDataFrame(sizes, "site_id string, bytes bigint"), 60)
+    assert sorted(map(tuple, got.collect())) == [("a", 50, 0), ("b", 20, 50), ("c", 20, 50)]
+    assert reports.largest_holders(spark.createDataFrame(sizes[5:], "site_id string, bytes bigint")).isEmpty()
