@@ -4,11 +4,14 @@ A document's set holds its distinct runs of ``SHINGLE_WORDS`` words; a shorter t
 documents link if the Jaccard similarity of their sets reaches ``PERCENT`` percent.
 
 Two sets that similar, with at most r elements each, differ in at most k = 2r (100 - t) / (100 + t)
-elements.  Sizes are therefore grouped into bands.  In each band the feature domain is split into
-more than k parts, so the two sets agree on some part entirely.  The hash of a set's elements in one
-part is a signature, and every linked pair shares one.  A set also signs for the next bands if a
-partner there could still be similar enough.  Parts with one element or none make poor signatures:
-each band has some parts to spare, and a set that has no more poor parts than that leaves them out.
+elements.  Sizes are therefore grouped into bands.  In each band the feature domain is split into more than k / 2 parts,
+and each part into three.  Two linked sets then have a part in which at most one element differs, so they agree on two
+of its thirds.  A signature is the hash of a set's elements in two thirds of one part; each part has three of them, and
+every linked pair shares one.  A set also signs for the next bands if a partner there could still be similar enough.
+
+Thirds without elements would make sets share signatures that are not alike.  Each band therefore has some parts to spare,
+and a set leaves out the empty signatures of as many parts, the first ones that have any.  A linked pair agrees on more parts
+than that, so the last of them is signed by both sets.
 
 The steps are:
 
@@ -31,7 +34,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteward.llm.common import map_slices, read_documents, settled, spaced_words, text_bytes
@@ -44,7 +47,11 @@ BLOCK_SETS = 1024
 # Up to so many ids are broadcast to pick documents (some 20 MB); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
+# Elements that are compared in one task, unless a single group has more; small groups share a task.
+TASK_ELEMENTS = 4_000_000
+
 _BAND_WIDTH = 1.2
+_THIRDS = 3
 _COLUMNS = 4096
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
@@ -80,8 +87,8 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         first.append(last[-1] + 1)
     low, high = np.array(first[:-1]), np.array(last)
     differ = 2 * high * (100 - percent) // (100 + percent)
-    spare = np.where(differ > 2, 1 + differ // 8, 0)
-    return low, -(-low * percent // 100), differ + 1 + spare, spare
+    spare = np.where(differ > 4, 1 + 6 * differ // 100, 0)
+    return low, -(-low * percent // 100), differ // 2 + 1 + spare, spare
 
 
 def signatures(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -89,48 +96,58 @@ def signatures(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     low, partner, parts, spare = _bands(percent)
     out = []
     band = int(np.searchsorted(low, len(elements), "right")) - 1
+    values = _mixed(elements + _B)
+    # Sums of the two halves stay exact in floating point.
+    halves = (values >> _HALF).astype(np.float64), (values & _LOW).astype(np.float64)
     while partner[band] <= len(elements):
-        n = int(parts[band])
-        part = ((elements >> _HALF) * np.uint64(n) >> _HALF).astype(np.int64)
-        values = _mixed(elements + _B)
-        # Sums of the two halves stay exact in floating point.
-        halves = [np.bincount(part, (values >> shift & _LOW).astype(np.float64), n) for shift in (_HALF, np.uint64(0))]
-        sums = (halves[0].astype(np.uint64) << _HALF) + halves[1].astype(np.uint64)
-        signed = _mixed(sums + _mixed(np.arange(n, dtype=np.uint64) + np.uint64(band << 40)))
-        poor = np.bincount(part, minlength=n) < 2
-        out.append(signed[~poor] if 0 < poor.sum() <= spare[band] else signed)
+        n = int(parts[band]) * _THIRDS
+        third = ((elements >> _HALF) * np.uint64(n) >> _HALF).astype(np.int64)
+        high_sums, low_sums = (np.bincount(third, half, n).astype(np.uint64).reshape(-1, _THIRDS) for half in halves)
+        sums = (high_sums << _HALF) + low_sums
+        filled = np.bincount(third, minlength=n).reshape(-1, _THIRDS)
+        # What is left of each part without each of its thirds.
+        rest = sums.sum(1, dtype=np.uint64)[:, None] - sums
+        empty = filled.sum(1)[:, None] == filled
+        signed = _mixed(rest + _mixed(np.arange(n, dtype=np.uint64) + np.uint64(band << 40)).reshape(-1, _THIRDS))
+        some_empty = empty.any(1)
+        left_out = empty & (some_empty & (np.cumsum(some_empty) <= spare[band]))[:, None]
+        out.append(signed[~left_out])
         band += 1
     return np.concatenate(out)
 
 
-def _sign(batch: pa.RecordBatch, percent: int, words_each: int) -> pa.RecordBatch:
-    sizes, first, second, signed = [], [], [], []
-    for value in batch.column(1):
-        elements = shingle_set(value.as_py(), words_each)
-        sizes.append(len(elements))
-        first.append(int(elements.sum(dtype=np.uint64).view(np.int64)))
-        second.append(int(_mixed(elements).sum(dtype=np.uint64).view(np.int64)))
-        signed.append(signatures(elements, percent).view(np.int64) if len(elements) else np.empty(0, np.int64))
-    ends = np.cumsum([0, *map(len, signed)], dtype=np.int32)
-    values = pa.array(np.concatenate(signed) if signed else np.empty(0, np.int64))
+def _describe(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
+    """Each document's set: its size and two hashes of all its elements."""
+    sets = [shingle_set(value.as_py(), words_each) for value in batch.column(1)]
+    first = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64)
+    second = np.array([_mixed(elements).sum(dtype=np.uint64) for elements in sets], np.uint64)
     return pa.RecordBatch.from_arrays(
-        [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()),
-         pa.ListArray.from_arrays(pa.array(ends), values)],
-        ["doc_id", "n_shingles", "set_a", "set_b", "signatures"],
+        [batch.column(0), pa.array([len(elements) for elements in sets], pa.int64()), pa.array(first.view(np.int64)),
+         pa.array(second.view(np.int64))],
+        ["doc_id", "n_shingles", "set_a", "set_b"],
     )
 
 
-def _clusters(sets: DataFrame) -> DataFrame:
-    """(set_a, cluster): sets that might have a partner, by the cluster that holds them both."""
-    signed = sets.select("set_a", F.explode("signatures").alias("signature"))
-    shared = settled(
-        signed.groupBy("signature").agg(F.min("set_a").alias("hub"), F.max("set_a").alias("top"))
-        .where("hub < top").select("signature", "hub"),
-        "shared-signatures",
-    )
-    hubs = connected_components(signed.join(shared, "signature").select("set_a", "hub"))
-    members = hubs.select(F.col("node").alias("set_a"), F.col("hub").alias("cluster"))
-    return members.unionAll(members.select(F.col("cluster").alias("set_a"), "cluster").distinct())
+def _sign(batch: pa.RecordBatch, percent: int, words_each: int) -> pa.RecordBatch:
+    """One row for each signature of each document."""
+    sets = [shingle_set(value.as_py(), words_each) for value in batch.column(1)]
+    signed = [signatures(elements, percent) if len(elements) else np.empty(0, np.uint64) for elements in sets]
+    owner = np.repeat(np.arange(len(signed)), [len(s) for s in signed])
+    values = np.concatenate([np.empty(0, np.uint64), *signed]).view(np.int64)
+    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(values)], ["id", "signature"])
+
+
+def _clusters(documents: DataFrame, percent: int, words_each: int) -> DataFrame:
+    """(id, cluster): documents that might have a partner, by the cluster that holds them both.
+
+    The signatures cross one shuffle and are never stored; each is led by its smallest document.
+    """
+    signed = map_slices(documents, lambda b: _sign(b, percent, words_each), "id bigint, signature bigint")
+    leader = F.first("id").over(Window.partitionBy("signature").orderBy("id"))
+    shared = signed.withColumn("hub", leader).where("id <> hub").select("id", "hub").distinct()
+    hubs = connected_components(shared)
+    members = hubs.select(F.col("node").alias("id"), F.col("hub").alias("cluster"))
+    return members.unionAll(members.select(F.col("cluster").alias("id"), "cluster").distinct())
 
 
 def _elements(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
@@ -212,11 +229,11 @@ def _verify(table: pa.Table, percent: int) -> pa.Table:
     })
 
 
-def _tasks(members: DataFrame, percent: int) -> DataFrame:
+def _tasks(members: DataFrame, percent: int, tasks: int) -> DataFrame:
     """Which sets are compared in which task.
 
     Linked sets are of the same size class or of neighbouring ones, so each class forms a group with the
-    next larger class.  Small groups share a task; blocks of a large one meet in pairs.
+    next larger class.  Small groups share ``tasks`` tasks; blocks of a large one meet in pairs.
     """
     size = F.floor(F.log("n_shingles") / F.lit(1.01 * np.log(100 / percent))).cast("int")
     grouped = members.select(
@@ -233,19 +250,22 @@ def _tasks(members: DataFrame, percent: int) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumn("apart", F.col("block") != F.col("other"))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("group", F.lit(1 << 10))).otherwise(F.xxhash64("group", low, high)))
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("group", F.lit(tasks))).otherwise(F.xxhash64("group", low, high)))
     )
 
 
 def _links(documents: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
     """(id, hub, links) from the exact comparison of the sets in each cluster."""
-    ids = F.broadcast(members) if members.count() <= BROADCAST_IDS else members
+    n, elements = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    ids = F.broadcast(members) if n <= BROADCAST_IDS else members
     texts = documents.select(F.col("doc_id").alias("id"), text_bytes().alias("text"))
     chosen = texts.join(ids.select("id").distinct(), "id", "left_semi")
     hashed = map_slices(chosen, lambda b: _elements(b, words_each), "id bigint, elements binary")
     # Rows that repeat a doc_id with another text belong to another set.
     hashed = hashed.dropDuplicates(["id"])
-    rows = hashed.join(_tasks(members, percent), "id").select(
+    # Each set is compared in its own size class and in the one below.
+    tasks = 1 + 2 * elements // TASK_ELEMENTS
+    rows = hashed.join(_tasks(members, percent, tasks), "id").select(
         "task", "group", "id", "copies", "block", "apart", "larger", "elements"
     )
     return rows.groupBy("task").applyInArrow(lambda t: _verify(t, percent), "id bigint, hub bigint, links bigint")
@@ -259,8 +279,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words_each:
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     sets = settled(
-        map_slices(rows, lambda b: _sign(b, percent, words_each),
-                   "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, signatures array<bigint>"),
+        map_slices(rows, lambda b: _describe(b, words_each), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"),
         "document-sets",
     )
     classes = settled(
@@ -268,9 +287,10 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words_each:
         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")),
         "equal-sets",
     )
+    # Clusters that hold copies of a single set fall out again when their groups are counted.
     members = settled(
-        classes.select("set_a", "id", "copies", "n_shingles").join(_clusters(sets), "set_a")
-        .select("id", "copies", "n_shingles", "cluster"),
+        classes.select("id", "copies", "n_shingles")
+        .join(_clusters(rows.where("doc_id IS NOT NULL"), percent, words_each), "id"),
         "cluster-members",
     )
     links = settled(_links(documents, members, percent, words_each), "set-links")

@@ -13,12 +13,12 @@ from siteward.llm import shingle_join
 from siteward.llm.components import connected_components
 
 
-def all_pairs(texts: dict, percent: int = 85):
+def all_pairs(texts: dict, percent: int, words_each: int):
     """{doc: (set size, component, links)} by comparing every pair."""
     sets = {}
     for doc, text in texts.items():
         words = SPACED.findall(lowered(text or ""))
-        n = min(4, len(words))
+        n = min(words_each, len(words))
         sets[doc] = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if words else set()
     label, links = {d: d for d in texts}, dict.fromkeys(texts, 0)
 
@@ -55,27 +55,40 @@ def near_copies(seed: int) -> dict:
     return texts
 
 
-@pytest.mark.parametrize("block", [256, 5])
-def test_links_and_components(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, percent, words_each", [(256, 85, 4), (5, 85, 4), (256, 80, 5)])
+def test_links_and_components(spark, monkeypatch, block, percent, words_each):
     monkeypatch.setattr(shingle_join, "BLOCK_SETS", block)
     texts = near_copies(block)
     frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in shingle_join.similar_documents(frame).collect()}
-    assert got == all_pairs(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in shingle_join.similar_documents(frame, percent, words_each).collect()}
+    assert got == all_pairs(texts, percent, words_each)
 
 
-def test_similar_sets_share_a_signature():
-    rng = np.random.default_rng(1)
-    for _ in range(400):
-        size = int(rng.integers(1, 600))
+@pytest.mark.parametrize("percent", [60, 80, 85, 95])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    linked = 0
+    for _ in range(600):
+        size = int(rng.integers(1, 600)) if rng.random() < 0.7 else int(rng.integers(1, 30))
         a = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
-        keep = int(np.ceil(size * rng.uniform(0.85, 1)))
-        added = int(max(0, (keep * 100 - 85 * size) // 85) * rng.uniform(0, 1))
+        keep = int(np.ceil(size * rng.uniform(percent / 100, 1)))
+        added = int(max(0, (keep * 100 - percent * size) // percent) * rng.uniform(0.5, 1))
         b = np.concatenate([a[:keep], rng.integers(0, 1 << 63, added, dtype=np.uint64)])
         a, b = np.unique(a), np.unique(b)
         both = len(np.intersect1d(a, b))
-        if 100 * both >= 85 * (len(a) + len(b) - both):
-            assert len(np.intersect1d(shingle_join.signatures(a), shingle_join.signatures(b)))
+        if 100 * both >= percent * (len(a) + len(b) - both):
+            linked += 1
+            assert len(np.intersect1d(shingle_join.signatures(a, percent), shingle_join.signatures(b, percent)))
+    assert linked > 400
+
+
+def test_other_sets_rarely_share_a_signature():
+    # Sets that have a seventh in common, as texts with the same passage do.
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 1 << 63, 40, dtype=np.uint64) * np.uint64(2)
+    sets = [np.unique(np.r_[common, rng.integers(0, 1 << 63, 240, dtype=np.uint64) * np.uint64(2)]) for _ in range(200)]
+    signed = np.concatenate([np.unique(shingle_join.signatures(s, 80)) for s in sets])
+    assert len(signed) - len(np.unique(signed)) < len(signed) // 50
 
 
 def test_components(spark):
