@@ -43,10 +43,10 @@ _PIECES = "doc_id {}, piece int, start bigint, length bigint, ids binary"
 
 # --- pieces -------------------------------------------------------------------------------
 
-def _cut(batch: pa.RecordBatch, definition: str, end_id: int, max_tokens: int) -> pa.RecordBatch:
+def _cut(batch: pa.RecordBatch, definition: str, end_id: int, max_tokens: int, special_tokens: bool) -> pa.RecordBatch:
     rows, piece, start, length, ids = [], [], [], [], []
     end = end_id.to_bytes(4, "little")
-    for row, text in enumerate(encoder(definition).encode([t or "" for t in batch.column(1).to_pylist()])):
+    for row, text in enumerate(encoder(definition, special_tokens).encode([t or "" for t in batch.column(1).to_pylist()])):
         text += end
         n = len(text) // 4
         cuts = [0, *range(n % max_tokens or max_tokens, n + 1, max_tokens)]
@@ -63,10 +63,11 @@ def _cut(batch: pa.RecordBatch, definition: str, end_id: int, max_tokens: int) -
     )
 
 
-def token_pieces(documents: DataFrame, definition: str, end_id: int = END_ID, max_tokens: int = MAX_TOKENS) -> DataFrame:
+def token_pieces(documents: DataFrame, definition: str, end_id: int = END_ID, max_tokens: int = MAX_TOKENS,
+                 special_tokens: bool = True) -> DataFrame:
     """(doc_id, piece, start, length, ids): ids as little-endian unsigned 32-bit integers."""
     schema = _PIECES.format(documents.schema["doc_id"].dataType.simpleString())
-    return map_slices(documents.select("doc_id", "text"), lambda b: _cut(b, definition, end_id, max_tokens), schema)
+    return map_slices(documents.select("doc_id", "text"), lambda b: _cut(b, definition, end_id, max_tokens, special_tokens), schema)
 
 
 # --- the plan, from counts alone ----------------------------------------------------------
@@ -217,5 +218,9 @@ def packed_documents(spark: SparkSession, root: str, tokenizer: str = TOKENIZER)
 
 
 def packed_sequences(documents: DataFrame, definition: str, end_id: int = END_ID, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """(doc_id, piece, start, length, ids, sequence_id, offset): the pieces with their ids, ready to be laid out."""
-    return place_pieces(settled(token_pieces(documents, definition, end_id, max_tokens), "pieces"), max_tokens)
+    """(doc_id, piece, start, length, ids, sequence_id, offset): the pieces with their ids, ready to be laid out.
+
+    Special tokens that a text spells out are ordinary text here, so that no document can end a sequence.
+    """
+    pieces = token_pieces(documents, definition, end_id, max_tokens, special_tokens=False)
+    return place_pieces(settled(pieces, "pieces"), max_tokens)

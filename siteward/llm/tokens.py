@@ -1,8 +1,8 @@
 """Token ids of whole texts with the tokenizers library, with each word encoded only once.
 
 The tokenizers used here never join characters across a space that stands before another
-character, so a text can be cut there and each piece looked up.  Special tokens that are spelled
-out in a text are ordinary text.
+character, so a text can be cut there and each piece looked up.  A text that spells out a special
+token goes to the library whole.
 """
 
 from __future__ import annotations
@@ -55,12 +55,16 @@ class WordEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     As a dictionary, it holds the ids of words with a space before them and finds missing ones itself.
+    Special tokens that a text spells out get their own ids, as the library does by default; with
+    ``special_tokens=False`` they are ordinary text, so that no document can end a sequence.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_tokens: bool = True) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
+        spelled = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.spelled = re.compile("|".join(spelled)) if special_tokens and spelled else None
         self.model = self.tokenizer.model
         self.letters = _ModelLetters(self.tokenizer)
         self.space = self.letters.of(" a")[:-1]
@@ -95,6 +99,14 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [i for i, text in enumerate(texts) if self.spelled and self.spelled.search(text)]
+        if whole:
+            found = dict(zip(whole, self._ids([texts[i] for i in whole])))
+            others = iter(self._joined([text for i, text in enumerate(texts) if i not in found]))
+            return [found[i] if i in found else next(others) for i in range(len(texts))]
+        return self._joined(texts)
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
         # The first piece of a text has no space before it; the others are kept without theirs.
         cut = [text.split(" ") if not _SPACE_BEFORE_SPACE.search(text) else _CUT.split(text) for text in texts]
         first = self._ids([pieces[0] for pieces in cut])
@@ -102,6 +114,6 @@ class WordEncoder(dict):
 
 
 @cache
-def encoder(definition: str) -> WordEncoder:
+def encoder(definition: str, special_tokens: bool = True) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(definition)
+    return WordEncoder(definition, special_tokens)

@@ -16,12 +16,12 @@ from siteward.llm import preference_format, quality_classifier, sequence_packing
 
 LONG = " ".join(f"word{i}" for i in range(3000))
 SPACED = ["e.g.\nthis a.\n\nb it's c_d.\n", "İx yİ. groß, ÉTÉ.",
-          "a  b", " x", "x ", "\n y \t z  ", "a \x1c b", "<|endoftext|> <|endoftext|>", "don't 's  's", LONG]
+          "a  b", " x", "x ", "\n y \t z  ", "a \x1c b", "<|endoftext|> <|endoftext|>", "a<|endoftext|>b c", "don't 's  's", LONG]
 
 
-def expected_ids(name: str, end: int, texts: list) -> list[list[int]]:
+def expected_ids(name: str, end: int, texts: list, special_tokens: bool = True) -> list[list[int]]:
     tokenizer = Tokenizer.from_str(tokens.tokenizer_text(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [end] for t in texts]
 
 
@@ -34,14 +34,15 @@ def spaced_tables(spark, tmp_path_factory):
     }
 
 
+@pytest.mark.parametrize("special_tokens", [True, False])
 @pytest.mark.parametrize("name", [sequence_packing.TOKENIZER, token_files.TOKENIZER])
-def test_words_encode_as_in_their_text(name, monkeypatch):
+def test_words_encode_as_in_their_text(name, special_tokens, monkeypatch):
     texts = [t or "" for t in ODD_TEXTS + SPACED]
     monkeypatch.setattr(tokens, "REMEMBERED", 5)
-    encoder = tokens.WordEncoder(tokens.tokenizer_text(name))
+    encoder = tokens.WordEncoder(tokens.tokenizer_text(name), special_tokens)
     for _ in range(2):
         got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
-        assert [ids + [0] for ids in got] == expected_ids(name, 0, texts)
+        assert [ids + [0] for ids in got] == expected_ids(name, 0, texts, special_tokens)
 
 
 def test_packed_pieces(spark, spaced_tables):
