@@ -13,7 +13,8 @@ in any text.
 
 Values, words and pairs are all counted in distinct texts, so copies of a text change nothing.  Few
 texts are weak evidence: p(e | t) is estimated as if ``PRIOR_TEXTS`` more texts had the word, with the
-value as frequent in them as everywhere.
+value as frequent in them as everywhere.  It must reach ``LEAST_CHANCE`` too: the ratio alone would mark ever more
+ordinary words as the corpus grows, because each value becomes rarer.
 
 Everything runs as DataFrame expressions.  Spans are in code points, with the end exclusive.  NULL
 and empty texts have none.
@@ -28,6 +29,8 @@ from siteward.llm.common import read_documents, settled
 
 KINDS = ("email", "ip", "card", "phone")
 PRIOR_TEXTS = 0.5
+# A word must share at least this part of its texts with a value to reveal it, however rare the value is.
+LEAST_CHANCE = 1 / 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 # Tables of up to so many small rows are broadcast; larger ones are joined by a shuffle.
@@ -59,21 +62,35 @@ _WORD_GAPS = r"[^\p{L}\p{N}\p{M}]+"
 _WORD = "struct<start:bigint,end:bigint,value:string>"
 
 
+def _matches(text: str, pattern: str) -> str:
+    """SQL for the matches ``m`` of ``pattern``, each with the text before it (``gap``); the last one is NULL."""
+    return f"""zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}', -1),
+            (m, gap) -> named_struct('m', m, 'gap', gap))"""
+
+
 def _places(text: str, pattern: str, item: str, keep: str, fields: str) -> str:
     """SQL for the matches of ``pattern`` in ``text`` that pass ``keep``, as ``item`` structs with ``fields``.
 
-    The places follow from the lengths of the matches and of the text between them.
+    The places follow from the lengths of the matches and of the text between them.  They are added up in parts, so
+    that twice the matches take twice the time.
     """
-    return f"""aggregate(
-        zip_with(regexp_extract_all({text}, r'{pattern}', 0), split({text}, r'{pattern}', -1),
-            (m, gap) -> named_struct('m', m, 'gap', gap)),
-        named_struct('at', 0L, 'found', CAST(array() AS array<{item}>)),
-        (acc, x) -> named_struct(
-            'at', acc.at + length(x.gap) + coalesce(length(x.m), 0),
-            'found', IF(x.m IS NOT NULL AND ({keep}), concat(acc.found, array(named_struct({fields},
-                'start', acc.at + length(x.gap), 'end', acc.at + length(x.gap) + length(x.m), 'value', x.m))),
-                acc.found)),
-        acc -> acc.found)"""
+    pairs = _matches(text, pattern)
+    length = "length(x.gap) + coalesce(length(x.m), 0)"
+    return f"""flatten(transform(
+        aggregate(
+            transform(array({pairs}), all -> transform(sequence(0, (size(all) - 1) DIV {_PART}),
+                i -> slice(all, i * {_PART} + 1, {_PART})))[0],
+            named_struct('at', 0L, 'parts', CAST(array() AS array<struct<at:bigint,pairs:array<struct<m:string,gap:string>>>>)),
+            (acc, p) -> named_struct('at', acc.at + aggregate(p, 0L, (n, x) -> n + {length}),
+                'parts', concat(acc.parts, array(named_struct('at', acc.at, 'pairs', p)))),
+            acc -> acc.parts),
+        part -> aggregate(part.pairs, named_struct('at', part.at, 'found', CAST(array() AS array<{item}>)),
+            (acc, x) -> named_struct(
+                'at', acc.at + {length},
+                'found', IF(x.m IS NOT NULL AND ({keep}), concat(acc.found, array(named_struct({fields},
+                    'start', acc.at + length(x.gap), 'end', acc.at + length(x.gap) + length(x.m), 'value', x.m))),
+                    acc.found)),
+            acc -> acc.found)))"""
 
 
 def _spans(kind: str) -> Column:
@@ -82,27 +99,28 @@ def _spans(kind: str) -> Column:
     return F.expr(f"CASE WHEN body rlike r'{_HINTS[kind]}' THEN {found} ELSE {_NONE} END")
 
 
-def _joinable(frame: DataFrame) -> DataFrame:
-    """A stored table of small rows, to be broadcast if it is short enough."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+def _blanked(kind: str, text: str) -> Column:
+    """``text`` with spaces in place of its valid matches of one kind."""
+    blank = f"IF({_VALID[kind]}, repeat(' ', length(x.m)), x.m)"
+    joined = f"array_join(transform({_matches(text, _PATTERNS[kind])}, x -> concat(x.gap, IF(x.m IS NULL, '', {blank}))), '')"
+    return F.expr(f"IF(size({kind}) = 0, {text}, {joined})")
+
+
+def _joinable(frame: DataFrame, array: str | None = None) -> DataFrame:
+    """A stored table of small rows, to be broadcast if it is short enough; each element of ``array`` counts as a row."""
+    rows = F.count(F.lit(1)) if array is None else F.coalesce(F.sum(1 + F.size(array)), F.lit(0))
+    return F.broadcast(frame) if frame.agg(rows).first()[0] <= BROADCAST_ROWS else frame
 
 
 def _scanned(documents: DataFrame) -> DataFrame:
     """Every document with a key of its own, its findings, and its text with spaces in their place (``rest``)."""
     body = documents.select("doc_id", "text", F.coalesce("text", F.lit("")).alias("body"))
     found = body.select("doc_id", "text", "body", *(_spans(kind).alias(kind) for kind in KINDS))
-    spans = f"array_sort(concat({', '.join(KINDS)}), (a, b) -> CAST(a.start - b.start AS INT))"
-    blanked = f"""aggregate({spans}, named_struct('at', 0L, 'out', ''),
-        (acc, s) -> IF(s.end <= acc.at, acc, named_struct('at', s.end, 'out', concat(acc.out,
-            substring(body, CAST(acc.at AS INT) + 1, CAST(greatest(0L, s.start - acc.at) AS INT)),
-            repeat(' ', CAST(s.end - greatest(s.start, acc.at) AS INT))))),
-        acc -> concat(acc.out, substring(body, CAST(acc.at AS INT) + 1)))"""
-    n_found = " + ".join(f"size({kind})" for kind in KINDS)
+    found = found.withColumn("rest", F.col("text"))
+    for kind in KINDS:
+        found = found.withColumn("rest", _blanked(kind, "rest"))
     return settled(
-        found.select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), *KINDS,
-            F.expr(f"CASE WHEN {n_found} = 0 THEN text ELSE {blanked} END").alias("rest"),
-        ),
+        found.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), *KINDS, "rest"),
         "scanned-texts",
     )
 
@@ -142,7 +160,7 @@ def revealing_terms(scanned: DataFrame, generalise_at: float = GENERALISE_AT) ->
     words = F.explode(F.array_distinct(F.split(F.lower("rest"), _WORD_GAPS, -1))).alias("term")
     uses = texts.select(words).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     together = (
-        texts.select("row", "rest").join(_joinable(_value_groups(texts)), "row").select("groups", words)
+        texts.select("row", "rest").join(_joinable(_value_groups(texts), "groups"), "row").select("groups", words)
         .select("term", F.explode("groups").alias("g")).where("term != ''")
         .groupBy("term", "g").agg(F.count(F.lit(1)).alias("together"))
     )
@@ -150,7 +168,7 @@ def revealing_terms(scanned: DataFrame, generalise_at: float = GENERALISE_AT) ->
     of_value = F.least("g.of_value", F.lit(n - 1))
     likely = (F.col("together") + PRIOR_TEXTS * of_value / n) / (F.col("of_term") + PRIOR_TEXTS)
     return (
-        together.join(uses, "term")
+        together.join(uses, "term").where(likely >= LEAST_CHANCE)
         .select("term", (1 + F.log(likely) / F.log(n / of_value)).alias("disclosure"))
         .groupBy("term").agg(F.max("disclosure").alias("disclosure"))
         .where(F.col("disclosure") >= generalise_at)
@@ -185,7 +203,7 @@ def _term_spans(scanned: DataFrame, generalise_at: float = GENERALISE_AT, remove
     kind = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
     return (
         _words(scanned).withColumn("term", F.lower("value")).join(_joinable(revealing), "term")
-        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end", kind.alias("kind"), "term"))).alias("terms"))
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end", "term"))).alias("terms"))
         .select("row", F.expr(f"CAST(transform(terms, t -> named_struct('kind', t.kind, 'start', t.start, "
                               f"'end', t.end, 'value', t.term)) AS array<{_SPAN}>)").alias("terms"))
     )

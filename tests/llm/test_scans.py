@@ -122,6 +122,22 @@ def test_revealing_terms_of_rare_values(spark):
     assert len(copied) == 5 + 13 * len(texts)
 
 
+def test_unrelated_texts_reveal_nothing_more(spark):
+    # Made-up texts: "ferry" stands in twelve texts, one of which has an address.
+    texts = ["they wrote to jo@example.org about the ferry from Zanzibar"] + [f"the ferry left town {i}" for i in range(11)]
+    plain = [f"they wrote about the item to the town {i} from {i}" for i in range(3000)]
+    few, many = marked_words(spark, texts + plain[:60]), marked_words(spark, texts + plain)
+    assert few == many == {0: {"zanzibar"}}
+
+
+def test_many_findings_in_one_text(spark):
+    # Made-up addresses; each is found at its place, in time that grows with their number.
+    text = " ".join(f"é{i} u{i}@mail.example.org" for i in range(20000))
+    row = personal_data._scanned(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert len(row.email) == 20000 and len(row.rest) == len(text) and "@" not in row.rest
+    assert all(text[s.start : s.end] == s.value for s in row.email)
+
+
 def test_license_names(spark, odd_tables):
     got = by_id(license_search.licenses_per_document(spark, odd_tables))
     for i, text in enumerate(ODD_TEXTS):
