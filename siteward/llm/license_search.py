@@ -17,6 +17,7 @@ import re
 from functools import cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,8 @@ NOTICES = (
 )
 # One edit for so many characters of a notice.
 CHARACTERS_PER_ERROR = 10
+# Length of text, in notices, that is searched for the best match at a time.
+NOTICES_AT_ONCE = 16
 
 _FOUND = "doc_id {}, n_words bigint, names array<struct<label:string,start:bigint>>, " \
          "notices array<struct<label:string,start:bigint,end:bigint,errors:int>>"
@@ -81,11 +84,8 @@ def _searcher() -> tuple[ahocorasick.Automaton, list]:
     return automaton, notices
 
 
-def _matches(fuzzy: regex.Pattern, least: int, text: str, start: int, end: int) -> list[regex.Match]:
-    """All matches between two places: the best one, and then those before and after it.
-
-    ``least`` is the length of the shortest possible match.
-    """
+def _best_matches(fuzzy: regex.Pattern, least: int, text: str, start: int, end: int) -> list[regex.Match]:
+    """All matches between two places: the best one, and then those before and after it."""
     found, parts = [], [(start, end)]
     while parts:
         start, end = parts.pop()
@@ -95,6 +95,21 @@ def _matches(fuzzy: regex.Pattern, least: int, text: str, start: int, end: int)
     return found
 
 
+def _matches(fuzzy: regex.Pattern, least: int, most: int, text: str, start: int, end: int) -> list[regex.Match]:
+    """All matches between two places; ``least`` and ``most`` are the lengths that a match can have.
+
+    A long stretch is searched in overlapping parts, so that many notices in a row take no more time each.  A match
+    that ends where the next part may know a better one is left to that part.
+    """
+    found = []
+    while end - start > NOTICES_AT_ONCE * most:
+        certain = start + (NOTICES_AT_ONCE - 1) * most
+        sure = [m for m in _best_matches(fuzzy, least, text, start, certain + most) if m.end() <= certain]
+        found += sure
+        start = max([certain - most, *(m.end() for m in sure)])
+    return found + _best_matches(fuzzy, least, text, start, end)
+
+
 def fuzzy_notices(spaced: str) -> list[tuple[int, int, str, int]]:
     """(start, end, label, errors) of every notice in a text of plain words with single spaces."""
     automaton, notices = _searcher()
@@ -113,25 +128,32 @@ def fuzzy_notices(spaced: str) -> list[tuple[int, int, str, int]]:
     for n, around in windows.items():
         label, size, errors, fuzzy = notices[n]
         for start, end in around:
-            for m in _matches(fuzzy, size - errors, spaced, start, end):
+            for m in _matches(fuzzy, size - errors, size + errors, spaced, start, end):
                 found.append((m.start(), m.end(), label, sum(m.fuzzy_counts)))
     return sorted(found)
 
 
+def _spaces_before(characters: np.ndarray, places: list[int]) -> list[int]:
+    """How many spaces stand before each place of a text."""
+    return np.searchsorted(np.flatnonzero(characters == 32), places).tolist() if places else []
+
+
 def _scan(batch: pa.RecordBatch) -> pa.RecordBatch:
     counts, names, notices = [], [], []
     for value in batch.column(1):
         words = plain_words(value.as_py())
         spaced = b" ".join([b"", *words, b""])
         counts.append(len(words))
-        names.append([
-            {"label": _NAME_BYTES[m[0]], "start": spaced.count(b" ", 0, m.start()) - 1} for m in _NAME.finditer(spaced)
-        ] if any(name in spaced for name in _NAME_BYTES) else [])
+        named = list(_NAME.finditer(spaced)) if any(name in spaced for name in _NAME_BYTES) else []
+        before = _spaces_before(np.frombuffer(spaced, np.uint8), [m.start() for m in named])
+        names.append([{"label": _NAME_BYTES[m[0]], "start": n - 1} for m, n in zip(named, before)])
         text = spaced.decode()
+        fuzzy = fuzzy_notices(text)
+        places = [place for start, end, _, _ in fuzzy for place in (start + 1, end)]
+        before = _spaces_before(np.frombuffer(text.encode("utf-32-le"), np.uint32), places) if fuzzy else []
         notices.append([
-            {"label": label, "start": text.count(" ", 0, start + 1) - 1,
-             "end": text.count(" ", 0, end), "errors": errors}
-            for start, end, label, errors in fuzzy_notices(text)
+            {"label": label, "start": first - 1, "end": last, "errors": errors}
+            for (_, _, label, errors), first, last in zip(fuzzy, before[::2], before[1::2])
         ])
     name = pa.struct([("label", pa.string()), ("start", pa.int64())])
     notice = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("errors", pa.int32())])

@@ -146,6 +146,22 @@ def test_license_names(spark, odd_tables):
         assert 0 <= row.score <= 1
 
 
+def test_many_notices_in_one_text():
+    # Each is found at its own place, with its own errors, and in time that grows with their number.
+    one = "released undr the mit licence {} all rights resxrved"
+    text = " " + " ".join(one.format(i) for i in range(5000)) + " "
+    found = license_search.fuzzy_notices(text)
+    assert [label for _, _, label, _ in found] == ["mit", "reserved"] * 5000
+    short = license_search.fuzzy_notices(" " + one.format(1000) + " ")
+    assert {(text[a:b], n) for a, b, _, n in found[2000:2002]} == {(f" {one.format(1000)} "[a:b], n) for a, b, _, n in short}
+
+
+def test_many_names_in_one_text(spark):
+    frame = spark.createDataFrame([(1, "mit license é " * 50000)], "doc_id bigint, text string")
+    names = license_search.find_licenses(frame).first().names
+    assert [n.start for n in names] == list(range(0, 150000, 3))
+
+
 @pytest.mark.parametrize("notice, label", license_search.NOTICES)
 def test_notices_with_errors(notice, label):
     errors = len(notice) // license_search.CHARACTERS_PER_ERROR
