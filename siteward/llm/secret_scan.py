@@ -7,7 +7,8 @@ Two groups of findings come from each text:
 * confirmed ones: strings that look like encoded keys or signed tokens are decoded, and are
   reported only if the decoded bytes have the structure they claim.  ``key`` is a private or
   public key whose nested lengths fit exactly (DER, in base64 or in hexadecimal, or the OpenSSH
-  container).  Base64 may go over several lines, also indented or with escaped line breaks.
+  container).  Base64 may go over several lines, also indented or with escaped line breaks.  A key file
+  that was encoded as a whole, as in the secrets of a cluster, is decoded twice.
   ``signed`` is a token of three base64url parts whose header is a JSON object naming an algorithm
   and whose payload is a JSON object.
 
@@ -47,6 +48,9 @@ _KEY_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))"
 _DER_BASE64 = re.compile(_KEY_START + r"M[C-I](?:(?:\\+(?=/))?[A-Za-z0-9+/]){6}")
 _DER_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 _OPENSSH = re.compile(_KEY_START + r"b3BlbnNzaC1rZXktdjEA")
+# "-----BEGIN", the start of a key file, in base64.
+_CODED_FILE = re.compile(_KEY_START + r"LS0tLS1CRUdJT")
+_FILE_END = re.compile(rb"-----END [A-Z ]+-----[\r\n]*")
 _LINE = re.compile(r"[A-Za-z0-9+/]+")
 # Between the lines of a key: white space, plain or escaped.  JSON may escape a slash as well.
 _LINE_GAP = re.compile(r"(?:\s|\\+[nrt])+|\\+(?=/)")
@@ -95,16 +99,17 @@ def _der_start_size(data: bytes) -> int:
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether ``data`` is one key: RSA, EC or PKCS#8 private, or a public key with its algorithm."""
+    """Whether ``data`` is one key: RSA, DSA, EC or PKCS#8 private, encrypted or not, or public with its algorithm."""
     top = _der_items(data)
     if not top or len(top) != 1 or top[0][0] != _SEQUENCE or not (parts := _der_items(top[0][1])):
         return False
     tags = [tag for tag, _ in parts]
-    if tags[:9] == [_INTEGER] * 9:
+    if tags[:9] == [_INTEGER] * 9 or (tags == [_INTEGER] * 6 and parts[0][1] == b"\0"):
         return True
     if tags[:2] == [_INTEGER, _OCTETS]:
         return parts[0][1] == b"\x01" and len(parts[1][1]) >= 16
-    algorithm = 1 if tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS] else 0 if tags == [_SEQUENCE, _BITS] else None
+    with_algorithm = tags in ([_SEQUENCE, _BITS], [_SEQUENCE, _OCTETS])
+    algorithm = 1 if tags[:3] == [_INTEGER, _SEQUENCE, _OCTETS] else 0 if with_algorithm else None
     if algorithm is None:
         return False
     inner = _der_items(parts[algorithm][1])
@@ -172,6 +177,16 @@ def _base64_keys(text: str, starts: re.Pattern, size_of: Callable[[bytes], int],
             yield m.start(), at, "key"
 
 
+def _coded_key_files(text: str) -> Iterator[tuple[int, int, str]]:
+    """Key files that stand in the text as base64, if a key in them is confirmed."""
+    starts = [m.start() for m in _CODED_FILE.finditer(text)]
+    for start, stop in zip(starts, [*starts[1:], len(text)]):
+        # What follows may look like further base64, so the file is read again up to its own end.
+        data, _ = _read_base64(text, start, (stop - start) * 3 // 4)
+        if (last := _FILE_END.search(data)) and any(_plain_keys(data[: last.end()].decode("latin-1"))):
+            yield start, _read_base64(text, start, last.end())[1], "key"
+
+
 def _is_signed(candidate: str) -> bool:
     parts = candidate.split(".")
     try:
@@ -183,9 +198,13 @@ def _is_signed(candidate: str) -> bool:
     return len(parts[2]) % 4 != 1 and bool(parts[2]) == (header["alg"].lower() != "none")
 
 
+def _plain_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    yield from _base64_keys(text, _DER_BASE64, _der_start_size, is_der_key)
+    yield from _base64_keys(text, _OPENSSH, _openssh_size, is_openssh_key)
+
+
 def _confirmed(text: str) -> list[tuple[int, int, str]]:
-    found = [*_base64_keys(text, _DER_BASE64, _der_start_size, is_der_key),
-             *_base64_keys(text, _OPENSSH, _openssh_size, is_openssh_key)]
+    found = [*_plain_keys(text), *_coded_key_files(text)]
     for m in _DER_HEX.finditer(text):
         data = bytes.fromhex(m[0][: len(m[0]) // 2 * 2])
         size = _der_size(data)

@@ -74,6 +74,29 @@ def test_keys_in_lists_and_files():
         assert [s[2] for s in secret_scan.secret_spans(f"{broken}\n{coded[1]}")] == ["key"]
 
 
+def test_encoded_key_files_and_further_keys():
+    # Keys made up for the test, with random-looking but meaningless contents.
+    numbers = [der(2, bytes([9 + i]) * 40) for i in range(8)]
+    algorithm = der(0x30, der(6, b"\x2a\x86\x48"), der(0x30, der(4, b"salt")))
+    keys = {
+        "rsa": der(0x30, der(2, b"\0"), *numbers),
+        "dsa": der(0x30, der(2, b"\0"), *numbers[:5]),
+        "encrypted": der(0x30, algorithm, der(4, bytes(range(200)))),
+    }
+    for name, key in keys.items():
+        coded = base64.b64encode(key).decode()
+        assert [x[2] for x in secret_scan.secret_spans(f"key {coded} end")] == ["key"], name
+        damaged = base64.b64encode(key[:-9]).decode()
+        assert secret_scan.secret_spans(f"key {damaged} end") == [], name
+        for body, kinds in ((coded, ["key"]), (damaged, [])):
+            file = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(body[i : i + 64] for i in range(0, len(body), 64)) + "\n-----END PRIVATE KEY-----\n"
+            twice = base64.b64encode(file.encode()).decode()
+            text = f"data:\n  tls.key: {twice}\n  other: {twice}\n"
+            found = secret_scan.secret_spans(text)
+            assert [text[a:b] for a, b, _ in found] == [twice] * 2 * len(kinds), name
+    assert secret_scan.secret_spans(base64.b64encode(b"-----BEGIN LETTER-----\nDear all").decode()) == []
+
+
 def test_redaction(spark, odd_documents):
     got = {r.doc_id: r.out for r in odd_documents.select("doc_id", secret_scan.redact_secrets("text").alias("out")).collect()}
     assert got[0] is None and got[1] == "" and got[3] == "one"
