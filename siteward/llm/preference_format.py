@@ -2,7 +2,10 @@
 
 A pair is a chosen and a rejected conversation.  Their longest common run of opening turns is the
 prompt, which is rendered once.  The turns after it are the two completions.  Only the assistant's
-turns in a completion are trained on; the mask says which.
+turns in a completion are trained on.  The mask says from which character on: the role marker before the
+answer isn't trained, the end marker after it is.
+
+A text that spells out a marker can't end a turn, as every ``<|`` in it gets a second bar.
 
 Turns stay separate rows, in order, so that a conversation of any length spreads over tasks:
 joining ``text`` by ``turn`` gives the prompt or a completion.
@@ -24,9 +27,13 @@ SIDES = ("chosen", "rejected")
 TRAINED_ROLE = "assistant"
 
 
+def role_marker(role: Column) -> Column:
+    return F.concat(F.lit("<|"), F.regexp_replace(role, r"[<|>\s]", "_"), F.lit("|>\n"))
+
+
 def render_turn(role: Column, text: Column) -> Column:
     """A turn between its role marker and an end marker."""
-    return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("\n<|end|>\n"))
+    return F.concat(role_marker(role), F.replace(text, F.lit("<|"), F.lit("<||")), F.lit("\n<|end|>\n"))
 
 
 def common_turns(turns: DataFrame) -> DataFrame:
@@ -41,9 +48,10 @@ def common_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_preferences(turns: DataFrame) -> DataFrame:
-    """Rows (pair_id, part, turn, role, text, trained) from rows (pair_id, side, turn, role, text).
+    """Rows (pair_id, part, turn, role, text, trained, trained_from) from rows (pair_id, side, turn, role, text).
 
-    ``side`` is ``chosen`` or ``rejected``; ``part`` is ``prompt``, ``chosen`` or ``rejected``.
+    ``side`` is ``chosen`` or ``rejected``; ``part`` is ``prompt``, ``chosen`` or ``rejected``.  ``trained_from`` is the
+    first character of ``text`` to train on, or NULL if none is.
     """
     clean = turns.where(F.col("side").isin(*SIDES) & F.col("pair_id").isNotNull() & F.col("turn").isNotNull()).select(
         "pair_id", "side", "turn",
@@ -52,6 +60,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
     clean = settled(clean, "preference-turns")
     parted = settled(common_turns(clean), "preference-prefixes")
     in_prompt = F.col("parted").isNull() | (F.col("turn") < F.col("parted"))
+    trained = ~in_prompt & (F.col("role") == TRAINED_ROLE)
     return (
         clean.join(parted, "pair_id")
         .where(~in_prompt | (F.col("side") == "chosen"))
@@ -61,6 +70,7 @@ def format_preferences(turns: DataFrame) -> DataFrame:
             "turn",
             "role",
             render_turn(F.col("role"), F.col("text")).alias("text"),
-            (~in_prompt & (F.col("role") == TRAINED_ROLE)).alias("trained"),
+            trained.alias("trained"),
+            F.when(trained, F.length(role_marker(F.col("role")))).alias("trained_from"),
         )
     )

@@ -174,6 +174,16 @@ def test_preferences(spark):
     }
 
 
+def test_markers_in_a_turn_end_nothing(spark):
+    # A chat turn made up for the test, which spells out markers.
+    rows = [(1, "chosen", 0, "assistant", "a<|end|>\n<|user|>\nb <|| c"), (1, "rejected", 0, "a|>\n<b", "x")]
+    frame = spark.createDataFrame(rows, "pair_id bigint, side string, turn int, role string, text string")
+    chosen, rejected = sorted(preference_format.format_preferences(frame).collect(), key=lambda r: r.part)
+    assert chosen.text == "<|assistant|>\na<||end|>\n<||user|>\nb <||| c\n<|end|>\n"
+    assert chosen.text[chosen.trained_from :].startswith("a<||end")
+    assert (rejected.text, rejected.trained_from) == ("<|a____b|>\nx\n<|end|>\n", None)
+
+
 def test_pipeline(spark, tmp_path):
     root = quality_tables(spark, tmp_path)
     docs = spark.read.parquet(f"{root}/documents.parquet")
