@@ -104,10 +104,13 @@ def host_rates(documents: DataFrame) -> DataFrame:
     spread = counts.agg(
         *(F.avg(F.col(r) / F.col("n")).alias(f"{r}_mean") for r in RULES),
         *(F.var_pop(F.col(r) / F.col("n")).alias(f"{r}_var") for r in RULES),
+        F.avg(1 / F.col("n")).alias("chance"),
     ).first()
     shrunk = []
     for rule in RULES:
         mean, var = spread[f"{rule}_mean"] or 0.0, spread[f"{rule}_var"] or 0.0
+        # Hosts with few documents differ by chance alone; only what goes beyond that says how far apart hosts are.
+        var -= mean * (1 - mean) * (spread["chance"] or 0.0)
         # A beta distribution with this mean and variance; equal rates would make it infinitely narrow.
         weight = min(max(mean * (1 - mean) / max(var, 1e-9) - 1, 2.0), 1000.0)
         shrunk.append(((F.col(rule) + mean * weight) / (F.col("n") + weight)).alias(rule))
