@@ -154,10 +154,15 @@ def _value_groups(texts: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_words() -> Column:
+    """Each word of ``rest`` once, in lower case, and an empty one."""
+    return F.explode(F.array_distinct(F.split(F.lower("rest"), _WORD_GAPS, -1))).alias("term")
+
+
 def revealing_terms(scanned: DataFrame, generalise_at: float = GENERALISE_AT) -> DataFrame:
     """(term, disclosure) for the words whose ratio to some value reaches ``generalise_at``."""
     texts = _distinct_texts(scanned)
-    words = F.explode(F.array_distinct(F.split(F.lower("rest"), _WORD_GAPS, -1))).alias("term")
+    words = _distinct_words()
     uses = texts.select(words).groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     together = (
         texts.select("row", "rest").join(_joinable(_value_groups(texts), "groups"), "row").select("groups", words)
@@ -201,8 +206,11 @@ def _term_spans(scanned: DataFrame, generalise_at: float = GENERALISE_AT, remove
     """(row, terms): spans of the revealing words in every text, as ``generalise`` or ``remove``."""
     revealing = settled(revealing_terms(scanned, generalise_at), "revealing-terms")
     kind = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
+    # Finding places costs far more than finding words, so only texts with a revealing word are gone through.
+    holding = scanned.select("row", _distinct_words()).join(_joinable(revealing), "term", "left_semi").select("row").distinct()
+    texts = scanned.join(_joinable(settled(holding, "revealing-texts")), "row", "left_semi")
     return (
-        _words(scanned).withColumn("term", F.lower("value")).join(_joinable(revealing), "term")
+        _words(texts).withColumn("term", F.lower("value")).join(_joinable(revealing), "term")
         .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end", "term"))).alias("terms"))
         .select("row", F.expr(f"CAST(transform(terms, t -> named_struct('kind', t.kind, 'start', t.start, "
                               f"'end', t.end, 'value', t.term)) AS array<{_SPAN}>)").alias("terms"))
