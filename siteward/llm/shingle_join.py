@@ -16,7 +16,8 @@ than that, so the last of them is signed by both sets.
 The steps are:
 
 1. equal sets become one node;
-2. sets that share a signature are gathered into clusters (connected components, no pairs);
+2. sets that share a signature, and whose sketches don't rule out a link, are gathered into clusters (connected
+   components, no pairs);
 3. inside each cluster, sets of similar size are compared: pairs that share one of their rarest elements
    are verified by exact intersection.  Many sets of one size are split into blocks, and each pair of
    blocks is its own task;
@@ -49,13 +50,17 @@ BROADCAST_IDS = 1_000_000
 
 # Elements that are compared in one task, unless a single group has more; small groups share a task.
 TASK_ELEMENTS = 4_000_000
+# Sets whose sketches are compared in one task, unless a single hub has more.
+TASK_SPOKES = 50_000
 
-_BAND_WIDTH = 1.2
+_BAND_WIDTH = 1.35
 _THIRDS = 3
 _COLUMNS = 4096
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
+# Signatures keep 48 bits, so that fewer bytes are shuffled; sets that collide are told apart later.
+_KEPT = np.uint64((1 << 48) - 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -113,41 +118,101 @@ def signatures(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         left_out = empty & (some_empty & (np.cumsum(some_empty) <= spare[band]))[:, None]
         out.append(signed[~left_out])
         band += 1
-    return np.concatenate(out)
+    return np.concatenate(out) & _KEPT
+
+
+def sketch(elements: np.ndarray) -> bytes:
+    """A bit for each class of elements that tells whether the set holds an odd number of them.
+
+    Two sets differ in at least as many elements as their sketches do in bits.  A sketch has 1.5 to 3 bits for each
+    element; laying its second half over the first gives the one of half the length.
+    """
+    bits = max(64, 1 << (3 * len(elements) // 2).bit_length())
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
 
 
 def _describe(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
-    """Each document's set: its size and two hashes of all its elements."""
+    """Each document's set: its size, two hashes of all its elements, and its sketch."""
     sets = [shingle_set(value.as_py(), words_each) for value in batch.column(1)]
     first = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64)
     second = np.array([_mixed(elements).sum(dtype=np.uint64) for elements in sets], np.uint64)
     return pa.RecordBatch.from_arrays(
         [batch.column(0), pa.array([len(elements) for elements in sets], pa.int64()), pa.array(first.view(np.int64)),
-         pa.array(second.view(np.int64))],
-        ["doc_id", "n_shingles", "set_a", "set_b"],
+         pa.array(second.view(np.int64)), pa.array([sketch(elements) for elements in sets], pa.binary())],
+        ["doc_id", "n_shingles", "set_a", "set_b", "sketch"],
     )
 
 
 def _sign(batch: pa.RecordBatch, percent: int, words_each: int) -> pa.RecordBatch:
-    """One row for each signature of each document."""
-    sets = [shingle_set(value.as_py(), words_each) for value in batch.column(1)]
-    signed = [signatures(elements, percent) if len(elements) else np.empty(0, np.uint64) for elements in sets]
-    owner = np.repeat(np.arange(len(signed)), [len(s) for s in signed])
+    """One row for each signature of each document's set, which ``set_a`` stands for."""
+    sets = [elements for value in batch.column(1) if len(elements := shingle_set(value.as_py(), words_each))]
+    signed = [signatures(elements, percent) for elements in sets]
+    each = [len(s) for s in signed]
+    node = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64).view(np.int64)
     values = np.concatenate([np.empty(0, np.uint64), *signed]).view(np.int64)
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(values)], ["id", "signature"])
-
-
-def _clusters(documents: DataFrame, percent: int, words_each: int) -> DataFrame:
-    """(id, cluster): documents that might have a partner, by the cluster that holds them both.
-
-    The signatures cross one shuffle and are never stored; each is led by its smallest document.
+    return pa.RecordBatch.from_arrays([pa.array(np.repeat(node, each)), pa.array(values)], ["node", "signature"])
+
+
+def near_groups(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """A group number for each set, so that sets are in one group if their sketches allow a link or a chain of links."""
+    width = min(map(len, sketches))
+    folded = np.empty((len(sketches), width), np.uint8)
+    for i, bits in enumerate(sketches):
+        folded[i] = np.bitwise_xor.reduce(np.frombuffer(bits, np.uint8).reshape(-1, width), 0)
+    words = folded.view(np.uint64)
+    group = np.empty(len(sketches), np.int64)
+    left = np.arange(len(sketches))
+    found, groups = [], 0
+    while len(left):
+        if not found:  # nobody left is near the last group
+            found, groups = [left[0]], groups + 1
+            group[left[0]], left = groups - 1, left[1:]
+        at = found.pop()
+        apart = np.bitwise_count(words[left] ^ words[at]).sum(1, dtype=np.int64)
+        near = apart * (100 + percent) <= (sizes[left] + sizes[at]) * (100 - percent)
+        group[left[near]] = groups - 1
+        found.extend(left[near])
+        left = left[~near]
+    return group
+
+
+def _near(table: pa.Table, percent: int) -> pa.Table:
+    """(node, hub): the sets of each hub that might be linked, each with the smallest one of its group."""
+    hubs, nodes, sizes = (table[c].to_numpy() for c in ("hub", "node", "n_shingles"))
+    sketches = table["sketch"].to_pylist()
+    order = np.lexsort((nodes != hubs, hubs))  # each hub comes first among its sets
+    out_node, out_hub = [nodes[:0]], [nodes[:0]]
+    for rows in np.split(order, np.flatnonzero(np.diff(hubs[order])) + 1):
+        group = near_groups([sketches[i] for i in rows], sizes[rows], percent)
+        least = np.full(group.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, group, nodes[rows])
+        out_node.append(nodes[rows])
+        out_hub.append(least[group])
+    node, hub = np.concatenate(out_node), np.concatenate(out_hub)
+    return pa.table({"node": node[node != hub], "hub": hub[node != hub]})
+
+
+def _clusters(documents: DataFrame, classes: DataFrame, percent: int, words_each: int) -> DataFrame:
+    """(set_a, cluster): sets that might have a partner, by the cluster that holds them both.
+
+    The signatures cross one shuffle and are never stored; each is led by its smallest set.  Sets that share a leader
+    are compared by their sketches first.  Otherwise texts with passages in common would chain most sets into one cluster.
     """
-    signed = map_slices(documents, lambda b: _sign(b, percent, words_each), "id bigint, signature bigint")
-    leader = F.first("id").over(Window.partitionBy("signature").orderBy("id"))
-    shared = signed.withColumn("hub", leader).where("id <> hub").select("id", "hub").distinct()
-    hubs = connected_components(shared)
-    members = hubs.select(F.col("node").alias("id"), F.col("hub").alias("cluster"))
-    return members.unionAll(members.select(F.col("cluster").alias("id"), "cluster").distinct())
+    signed = map_slices(documents, lambda b: _sign(b, percent, words_each), "node bigint, signature bigint")
+    leader = F.first("node").over(Window.partitionBy("signature").orderBy("node"))
+    shared = signed.withColumn("hub", leader).where("node <> hub").select("node", "hub").distinct()
+    spokes = settled(shared, "shared-signatures")
+    spokes = spokes.unionAll(spokes.select(F.col("hub").alias("node"), "hub").distinct())
+    tasks = 1 + spokes.count() // TASK_SPOKES
+    near = (
+        spokes.join(classes.select(F.col("set_a").alias("node"), "n_shingles", "sketch"), "node")
+        .groupBy(F.pmod(F.xxhash64("hub"), F.lit(tasks)).alias("task"))
+        .applyInArrow(lambda t: _near(t, percent), "node bigint, hub bigint")
+    )
+    hubs = connected_components(near)
+    members = hubs.select(F.col("node").alias("set_a"), F.col("hub").alias("cluster"))
+    return members.unionAll(members.select(F.col("cluster").alias("set_a"), "cluster").distinct())
 
 
 def _elements(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
@@ -279,18 +344,19 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words_each:
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     sets = settled(
-        map_slices(rows, lambda b: _describe(b, words_each), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"),
+        map_slices(rows, lambda b: _describe(b, words_each),
+                   "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch binary"),
         "document-sets",
     )
     classes = settled(
         sets.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")),
         "equal-sets",
     )
     # Clusters that hold copies of a single set fall out again when their groups are counted.
     members = settled(
-        classes.select("id", "copies", "n_shingles")
-        .join(_clusters(rows.where("doc_id IS NOT NULL"), percent, words_each), "id"),
+        classes.join(_clusters(rows.where("doc_id IS NOT NULL"), classes, percent, words_each), "set_a")
+        .select("id", "copies", "n_shingles", "cluster"),
         "cluster-members",
     )
     links = settled(_links(documents, members, percent, words_each), "set-links")

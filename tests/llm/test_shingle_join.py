@@ -10,6 +10,7 @@ from llm.odd_texts import ODD_TEXTS
 from llm.plain_scans import SPACED, lowered
 
 from siteward.llm import shingle_join
+from siteward.llm.common import settled
 from siteward.llm.components import connected_components
 
 
@@ -91,6 +92,36 @@ def test_other_sets_rarely_share_a_signature():
     assert len(signed) - len(np.unique(signed)) < len(signed) // 50
 
 
+def test_passages_in_common_gather_no_cluster(spark, monkeypatch):
+    # Each text repeats seven eighths of the one before, which is not enough for a link.
+    stored = {}
+
+    def keep(frame, label):
+        stored[label] = settled(frame, label)
+        return stored[label]
+
+    monkeypatch.setattr(shingle_join, "settled", keep)
+    words = [f"w{i}" for i in range(4000)]
+    texts = {i: " ".join(words[50 * i : 50 * i + 400]) for i in range(70)}
+    texts[99] = texts[40] + " more"
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in shingle_join.similar_documents(frame).collect()}
+    assert got == {i: i for i in range(70)} | {99: 40}
+    assert stored["cluster-members"].count() < 10
+
+
+def test_sketches_keep_linked_sets_together():
+    rng = np.random.default_rng(7)
+    for size in (1, 5, 30, 85, 200, 1400):
+        base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        # Linked sets at the limit: a part of the first one, and a larger one that holds it.
+        small, large = base[: -(-85 * size // 100)], np.r_[base, rng.integers(0, 1 << 63, size * 15 // 85, dtype=np.uint64)]
+        for other in (small, large):
+            both = [base, other]
+            sizes = np.array([len(s) for s in both])
+            assert len(set(shingle_join.near_groups([shingle_join.sketch(s) for s in both], sizes, 85))) == 1
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 200), (300, 200), (7, 7), (None, 5), (500, 400), (500, 400)]
     got = {r.node: r.hub for r in connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
