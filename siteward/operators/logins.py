@@ -19,17 +19,21 @@ def _without_one(text: Column) -> Column:
         return F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
 
     # An empty text has no character to delete, and a sequence from 1 to 0 would count down.
-    return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), without))
+    return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), without)).otherwise(
+        F.array().cast("array<string>")
+    )
 
 
 def _neighbourhood(frame: DataFrame, column: str, edits: int) -> DataFrame:
-    """``(column, left)``: each value with every string that at most ``edits`` deletions leave."""
-    rows = frame.select(column, F.col(column).alias("left"))
-    every = rows
+    """``(column, left)``: each distinct value with every string that at most ``edits`` deletions leave.
+
+    Repeated strings are dropped within each row, so that a task never holds those of all its rows.
+    """
+    left = every = F.array(column)
     for _ in range(edits):
-        rows = rows.select(column, F.explode(_without_one(F.col("left"))).alias("left")).distinct()
-        every = every.unionAll(rows)
-    return every
+        left = F.array_distinct(F.flatten(F.transform(left, _without_one)))
+        every = F.concat(every, left)
+    return frame.select(column, F.explode(every).alias("left"))
 
 
 def suggest_corrections(logins: DataFrame, users: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
@@ -41,5 +45,5 @@ def suggest_corrections(logins: DataFrame, users: DataFrame, edits: int = MAX_ED
     unknown = logins.select("login").where("login IS NOT NULL").distinct()
     unknown = unknown.join(known, unknown.login == known.eid, "left_anti")
     shared = _neighbourhood(unknown, "login", edits).join(_neighbourhood(known, "eid", edits), "left")
-    pairs = shared.select("login", "eid").distinct()
-    return pairs.withColumn("distance", F.levenshtein("login", "eid")).where(F.col("distance") <= edits)
+    pairs = shared.select("login", "eid", F.levenshtein("login", "eid").alias("distance"))
+    return pairs.where(F.col("distance") <= edits).distinct()
