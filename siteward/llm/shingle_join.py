@@ -16,12 +16,14 @@ than that, so the last of them is signed by both sets.
 The steps are:
 
 1. equal sets become one node;
-2. sets that share a signature, and whose sketches don't rule out a link, are gathered into clusters (connected
+2. signatures are shuffled as a few bits each, without their sets, to find the repeated ones.  Most occur only once and
+   are left out from there on;
+3. sets that share a signature, and whose sketches don't rule out a link, are gathered into clusters (connected
    components, no pairs);
-3. inside each cluster, sets of similar size are compared: pairs that share one of their rarest elements
+4. inside each cluster, sets of similar size are compared: pairs that share one of their rarest elements
    are verified by exact intersection.  Many sets of one size are split into blocks, and each pair of
    blocks is its own task;
-4. the links found give the final components.
+5. the links found give the final components.
 
 Words stand between ASCII white space, with A-Z in lower case.  NULL and empty texts have an empty
 set and no links.  Rows that share a ``doc_id`` count as one document.
@@ -31,25 +33,34 @@ Word hashes use Python's ``hash``, which Spark seeds alike on all its workers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siteward.llm.common import map_slices, read_documents, settled, spaced_words, text_bytes
+from siteward.llm.common import map_slices, read_documents, settled, slices, spaced_words, text_bytes
 from siteward.llm.components import connected_components
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-# Sets of one cluster and size that are compared in one task; more are split.
+# Sets of one cluster and size that are compared at once; more are split into blocks, and each two of them meet in a task.
 BLOCK_SETS = 1024
+# Each set is shuffled once for each block, so there are never more; larger blocks are compared in parts.
+MAX_BLOCKS = 16
 # Up to so many ids are broadcast to pick documents (some 20 MB); more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 # Elements that are compared in one task, unless a single group has more; small groups share a task.
 TASK_ELEMENTS = 4_000_000
+# Signatures are searched for repeated ones in ranges; one holds those of so many elements.
+RANGE_ELEMENTS = 1_000_000
+# Bits that tell the repeated signatures of a range, and of all ranges (32 MB).  Fewer bits only let more signatures through.
+RANGE_BITS = 1 << 18
+FILTER_BITS = 1 << 28
 # Sets whose sketches are compared in one task, unless a single hub has more.
 TASK_SPOKES = 50_000
 
@@ -61,6 +72,9 @@ _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 # Signatures keep 48 bits, so that fewer bytes are shuffled; sets that collide are told apart later.
 _KEPT = np.uint64((1 << 48) - 1)
+# Of these, the last ones tell signatures of one range apart.
+_PRINT_BITS = np.uint64(26)
+_PRINT = np.uint64((1 << 26) - 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -144,14 +158,83 @@ def _describe(batch: pa.RecordBatch, words_each: int) -> pa.RecordBatch:
     )
 
 
-def _sign(batch: pa.RecordBatch, percent: int, words_each: int) -> pa.RecordBatch:
-    """One row for each signature of each document's set, which ``set_a`` stands for."""
+def _signed(batch: pa.RecordBatch, percent: int, words_each: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each signature of each document's set: the hash that stands for the set, and the signature."""
     sets = [elements for value in batch.column(1) if len(elements := shingle_set(value.as_py(), words_each))]
     signed = [signatures(elements, percent) for elements in sets]
-    each = [len(s) for s in signed]
-    node = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64).view(np.int64)
-    values = np.concatenate([np.empty(0, np.uint64), *signed]).view(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(np.repeat(node, each)), pa.array(values)], ["node", "signature"])
+    node = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64)
+    return np.repeat(node, [len(s) for s in signed]), np.concatenate([np.empty(0, np.uint64), *signed])
+
+
+def _ranges(signed: np.ndarray, ranges: int) -> np.ndarray:
+    return (signed >> np.uint64(16)) * np.uint64(ranges) >> _HALF
+
+
+def packed_prints(signed: np.ndarray, ranges: int) -> Iterator[tuple[int, int, bytes]]:
+    """(range, how many, prints): the last bits of the signatures in each range, as compressed gaps between sorted values."""
+    prints = np.sort((_ranges(signed, ranges) << _PRINT_BITS) | (signed & _PRINT))
+    prints = prints[np.r_[True, True, prints[2:] != prints[:-2]][: len(prints)]]  # twice is enough to be repeated
+    of = (prints >> _PRINT_BITS).astype(np.int64)
+    starts = np.flatnonzero(np.diff(of, prepend=-1))
+    for start, end in zip(starts, np.r_[starts[1:], len(prints)]):
+        gaps = np.diff(prints[start:end] & _PRINT, prepend=np.uint64(0)).astype("<u4")
+        planes = gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
+        yield int(of[start]), int(end - start), pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked_prints(n: int, packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel(), dtype=np.int64)
+
+
+def _prints(batches: Iterator[pa.RecordBatch], percent: int, words_each: int, ranges: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signed = [_signed(part, percent, words_each)[1] for part in slices(iter([batch]))]
+        rows = list(packed_prints(np.concatenate([np.empty(0, np.uint64), *signed]), ranges))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))],
+            ["range", "n", "prints"],
+        )
+
+
+def _repeated(table: pa.Table, bits: int) -> pa.Table:
+    """The filter of one range: a bit is set if a print that falls on it occurs more than once."""
+    prints = np.concatenate([unpacked_prints(n, p) for n, p in zip(table["n"].to_pylist(), table["prints"].to_pylist())])
+    prints.sort()
+    hit = np.zeros(bits, bool)
+    hit[prints[1:][prints[1:] == prints[:-1]] % bits] = True
+    return pa.table({"range": table["range"][:1], "bits": pa.array([np.packbits(hit, bitorder="little").tobytes()], pa.binary())})
+
+
+def maybe_repeated(signed: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Which signatures might occur more than once; none that does is missed."""
+    ranges, width = repeated.shape
+    bit = (signed & _PRINT) % np.uint64(8 * width)
+    found = repeated[_ranges(signed, ranges).astype(np.int64), (bit >> np.uint64(3)).astype(np.int64)]
+    return (found >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _repeated_signatures(documents: DataFrame, elements: int, percent: int, words_each: int) -> np.ndarray:
+    """A row of filter bits for each range of signatures."""
+    ranges = 1 + elements // RANGE_ELEMENTS
+    width = max(1, min(RANGE_BITS, FILTER_BITS // ranges) // 8)
+    found = (
+        documents.mapInArrow(lambda b: _prints(b, percent, words_each, ranges), "range int, n int, prints binary")
+        .groupBy("range").applyInArrow(lambda t: _repeated(t, 8 * width), "range int, bits binary")
+    )
+    repeated = np.zeros((ranges, width), np.uint8)
+    for row in found.collect():
+        repeated[row["range"]] = np.frombuffer(row["bits"], np.uint8)
+    return repeated
+
+
+def _sign(batch: pa.RecordBatch, percent: int, words_each: int, repeated: np.ndarray) -> pa.RecordBatch:
+    """One row for each signature that another set might share; ``set_a`` stands for the set."""
+    node, signed = _signed(batch, percent, words_each)
+    kept = maybe_repeated(signed, repeated)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(node[kept].view(np.int64)), pa.array(signed[kept].view(np.int64))], ["node", "signature"]
+    )
 
 
 def near_groups(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -193,13 +276,28 @@ def _near(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": node[node != hub], "hub": hub[node != hub]})
 
 
+def _one_of_each(documents: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``documents`` without those that have no set or one that another document stands for.
+
+    If these are too many to broadcast they stay, which only makes more signatures.
+    """
+    copies = settled(
+        sets.select("doc_id").where("doc_id IS NOT NULL")
+        .join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").distinct(),
+        "copies",
+    )
+    return documents.join(F.broadcast(copies), "doc_id", "left_anti") if copies.count() <= BROADCAST_IDS else documents
+
+
 def _clusters(documents: DataFrame, classes: DataFrame, percent: int, words_each: int) -> DataFrame:
     """(set_a, cluster): sets that might have a partner, by the cluster that holds them both.
 
-    The signatures cross one shuffle and are never stored; each is led by its smallest set.  Sets that share a leader
+    Repeated signatures cross one shuffle and are never stored; each is led by its smallest set.  Sets that share a leader
     are compared by their sketches first.  Otherwise texts with passages in common would chain most sets into one cluster.
     """
-    signed = map_slices(documents, lambda b: _sign(b, percent, words_each), "node bigint, signature bigint")
+    elements = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    repeated = documents.sparkSession.sparkContext.broadcast(_repeated_signatures(documents, elements, percent, words_each))
+    signed = map_slices(documents, lambda b: _sign(b, percent, words_each, repeated.value), "node bigint, signature bigint")
     leader = F.first("node").over(Window.partitionBy("signature").orderBy("node"))
     shared = signed.withColumn("hub", leader).where("node <> hub").select("node", "hub").distinct()
     spokes = settled(shared, "shared-signatures")
@@ -267,38 +365,56 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out | out.T
 
 
+def _parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, max(1, round(len(rows) / BLOCK_SETS)))
+
+
 def _verify(table: pa.Table, percent: int) -> pa.Table:
     """One row for each linked set of a task: the smallest set it is connected with here, and its links."""
     group = table["group"].to_numpy()
     order = np.argsort(group, kind="stable")
     ids, copies, block, apart, larger = (table[c].to_numpy() for c in ("id", "copies", "block", "apart", "larger"))
     elements = table["elements"]
-    out_id, out_hub, out_links = [], [], []
+    out_id, out_hub, out_links = [ids[:0]], [ids[:0]], [copies[:0]]
+    label, links = ids.copy(), np.zeros(len(ids), np.int64)
     for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
-        link = linked([np.frombuffer(elements[int(i)].as_buffer(), np.uint64) for i in rows], percent)
-        link &= ~(larger[rows][:, None] & larger[rows][None, :])  # these meet in the next size's group
-        if apart[rows[0]]:  # and pairs inside a block have a task of their own
-            link &= block[rows][:, None] != block[rows][None, :]
-        label = ids[rows].copy()
-        while True:
-            least = np.minimum(label, np.where(link, label[None, :], np.iinfo(np.int64).max).min(1))
-            if (least == label).all():
-                break
-            label = least
-        found = link.any(1)
-        out_id.append(ids[rows][found])
-        out_hub.append(label[found])
-        out_links.append((link @ copies[rows])[found])
+        # Rows that repeat a doc_id with another text belong to another set.
+        rows = rows[np.unique(ids[rows], return_index=True)[1]]
+        parts = [part for b in np.unique(block[rows]) for part in _parts(rows[block[rows] == b])]
+        for i, j in combinations_with_replacement(range(len(parts)), 2):
+            if apart[rows[0]] and block[parts[i][0]] == block[parts[j][0]]:
+                continue  # pairs inside a block have a task of their own
+            both = parts[i] if i == j else np.r_[parts[i], parts[j]]
+            link = linked([np.frombuffer(elements[int(k)].as_buffer(), np.uint64) for k in both], percent)
+            link &= ~(larger[both][:, None] & larger[both][None, :])  # these meet in the next size's group
+            if i != j:
+                first = np.arange(len(both)) < len(parts[i])
+                link &= first[:, None] != first[None, :]
+            before = now = label[both]
+            while True:
+                least = np.minimum(now, np.where(link, now[None, :], np.iinfo(np.int64).max).min(1))
+                if (least == now).all():
+                    break
+                now = least
+            # Sets of other parts may still have the label that is replaced here.
+            moved = (now != before) & (before != ids[both])
+            out_id.append(before[moved])
+            out_hub.append(now[moved])
+            out_links.append(np.zeros(moved.sum(), np.int64))
+            label[both] = now
+            links[both] += link @ copies[both]
+    found = links > 0
     return pa.table({
-        "id": np.concatenate(out_id), "hub": np.concatenate(out_hub), "links": np.concatenate(out_links),
+        "id": np.concatenate([*out_id, ids[found]]), "hub": np.concatenate([*out_hub, label[found]]),
+        "links": np.concatenate([*out_links, links[found]]),
     })
 
 
-def _tasks(members: DataFrame, percent: int, tasks: int) -> DataFrame:
-    """Which sets are compared in which task.
+def _groups(members: DataFrame, percent: int) -> DataFrame:
+    """The groups in which each set is compared, its block there, and how many blocks there are.
 
     Linked sets are of the same size class or of neighbouring ones, so each class forms a group with the
-    next larger class.  Small groups share ``tasks`` tasks; blocks of a large one meet in pairs.
+    next larger class.
     """
     size = F.floor(F.log("n_shingles") / F.lit(1.01 * np.log(100 / percent))).cast("int")
     grouped = members.select(
@@ -307,31 +423,28 @@ def _tasks(members: DataFrame, percent: int, tasks: int) -> DataFrame:
                           F.struct((size - 1).alias("size"), F.lit(True).alias("larger")))).alias("g"),
     ).select("id", "copies", F.xxhash64("cluster", "g.size").alias("group"), "g.larger")
     sizes = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("larger")).alias("own"))
-    sizes = settled(sizes.where("n > 1 AND own > 0").select("group", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")),
-                    "group-sizes")
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    return (
-        grouped.join(sizes, "group")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumn("apart", F.col("block") != F.col("other"))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("group", F.lit(tasks))).otherwise(F.xxhash64("group", low, high)))
-    )
+    blocks = F.least(F.ceil(F.col("n") / BLOCK_SETS), F.lit(MAX_BLOCKS)).cast("int")
+    sizes = settled(sizes.where("n > 1 AND own > 0").select("group", blocks.alias("blocks")), "group-sizes")
+    return grouped.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
 
 
 def _links(documents: DataFrame, members: DataFrame, percent: int, words_each: int) -> DataFrame:
     """(id, hub, links) from the exact comparison of the sets in each cluster."""
     n, elements = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    ids = F.broadcast(members) if n <= BROADCAST_IDS else members
+    groups = _groups(members, percent)
+    ids = members.select("id").distinct()
     texts = documents.select(F.col("doc_id").alias("id"), text_bytes().alias("text"))
-    chosen = texts.join(ids.select("id").distinct(), "id", "left_semi")
+    chosen = texts.join(F.broadcast(ids) if n <= BROADCAST_IDS else ids, "id", "left_semi")
     hashed = map_slices(chosen, lambda b: _elements(b, words_each), "id bigint, elements binary")
-    # Rows that repeat a doc_id with another text belong to another set.
-    hashed = hashed.dropDuplicates(["id"])
-    # Each set is compared in its own size class and in the one below.
+    # Each set is compared in its own size class and in the one below.  Small groups share a task.
     tasks = 1 + 2 * elements // TASK_ELEMENTS
-    rows = hashed.join(_tasks(members, percent, tasks), "id").select(
-        "task", "group", "id", "copies", "block", "apart", "larger", "elements"
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    rows = (
+        hashed.join(F.broadcast(groups) if 4 * n <= BROADCAST_IDS else groups, "id")
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .withColumn("apart", F.col("block") != F.col("other"))
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("group", F.lit(tasks))).otherwise(F.xxhash64("group", low, high)))
+        .select("task", "group", "id", "copies", "block", "apart", "larger", "elements")
     )
     return rows.groupBy("task").applyInArrow(lambda t: _verify(t, percent), "id bigint, hub bigint, links bigint")
 
@@ -353,9 +466,10 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT, words_each:
         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")),
         "equal-sets",
     )
+    different = _one_of_each(rows.where("doc_id IS NOT NULL"), sets, classes)
     # Clusters that hold copies of a single set fall out again when their groups are counted.
     members = settled(
-        classes.join(_clusters(rows.where("doc_id IS NOT NULL"), classes, percent, words_each), "set_a")
+        classes.join(_clusters(different, classes, percent, words_each), "set_a")
         .select("id", "copies", "n_shingles", "cluster"),
         "cluster-members",
     )

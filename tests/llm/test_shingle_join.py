@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from llm.odd_texts import ODD_TEXTS
 from llm.plain_scans import SPACED, lowered
 
 from siteward.llm import shingle_join
-from siteward.llm.common import settled
+from siteward.llm.common import map_slices, settled
 from siteward.llm.components import connected_components
 
 
@@ -110,6 +111,49 @@ def test_passages_in_common_gather_no_cluster(spark, monkeypatch):
     assert stored["cluster-members"].count() < 10
 
 
+def test_large_groups_are_compared_in_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(shingle_join, "MAX_BLOCKS", 2)
+    words = [f"w{i}" for i in range(120)]
+    # Near copies of one text; each differs from the first one in two words, and some also from most others.
+    texts = {i: " ".join(words[:i] + [f"new{i}"] + words[i + 1 :]) for i in range(70)}
+    texts |= near_copies(3)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in shingle_join.similar_documents(frame).collect()}
+    assert got == all_pairs(texts, 85, 4)
+    members = spark.createDataFrame([(i, 1, 100, 0) for i in range(400)], "id bigint, copies bigint, n_shingles bigint, cluster bigint")
+    assert shingle_join._groups(members, 85).agg({"blocks": "max"}).first()[0] == 2
+
+
+def test_packed_prints_come_back():
+    rng = np.random.default_rng(1)
+    signed = rng.integers(0, 1 << 48, 5000, dtype=np.uint64)
+    signed[:9] = signed[9]
+    packed = list(shingle_join.packed_prints(signed, 7))
+    assert [r for r, _, _ in packed] == list(range(7))
+    got = np.concatenate([shingle_join.unpacked_prints(n, data) for _, n, data in packed])
+    assert sorted(got) == sorted([*(signed[9:] & np.uint64((1 << 26) - 1)), signed[0] & np.uint64((1 << 26) - 1)])
+
+
+@pytest.mark.parametrize("range_elements", [500, 1_000_000])
+def test_only_repeated_signatures_are_shuffled_with_their_sets(spark, monkeypatch, range_elements):
+    monkeypatch.setattr(shingle_join, "RANGE_ELEMENTS", range_elements)
+    texts = [" ".join(f"w{i}x{j}" for j in range(200)) for i in range(60)]
+    texts.append(texts[7] + " more")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").select(
+        "doc_id", shingle_join.text_bytes().alias("text")).repartition(3)
+    repeated = shingle_join._repeated_signatures(frame, 60 * 197, 85, 4)
+
+    def signed(bits):
+        rows = map_slices(frame, lambda b: shingle_join._sign(b, 85, 4, bits), "node bigint, signature bigint").collect()
+        return Counter(r.signature for r in rows)
+
+    every, kept = signed(np.full_like(repeated, 255)), signed(repeated)
+    common = {s for s, n in every.items() if n > 1}
+    assert common and all(kept[s] == every[s] for s in common)
+    assert len(kept) - len(common) < len(every) // 50
+
+
 def test_sketches_keep_linked_sets_together():
     rng = np.random.default_rng(7)
     for size in (1, 5, 30, 85, 200, 1400):
